@@ -76,7 +76,7 @@ def read_concatenated_json(spark: SparkSession, src: str, ddl: str) -> DataFrame
     Each file is read whole (one task per file) and parsed strictly; a
     malformed file fails the read.
     """
-    files = spark.read.option("wholetext", "true").text(src)
+    files = spark.read.text(src, wholetext=True)
     parsed = F.from_json(
         split_concatenated_objects(F.col("value")), f"array<struct<{_struct_fields(ddl)}>>", {"mode": "FAILFAST"}
     )
