@@ -1,0 +1,52 @@
+"""Versioned snapshot folders for stream sinks that merge by key.
+
+A keyed sink writes the whole merged table for micro-batch ``b`` into
+``<root>/batch=<b>``. A replayed batch rewrites the same folder from the
+same previous snapshot, so replays are idempotent; readers take the
+newest folder with a ``_SUCCESS`` marker, so they never see a half-written
+one. Listing goes through the Hadoop ``FileSystem`` of the path, so the
+same code runs on a local disk or a cluster file system.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "batch="
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    fs, path = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[len(_PREFIX):]))
+    return sorted(out)
+
+
+def snapshot_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{_PREFIX}{batch_id}"
+
+
+def previous_snapshot(spark: SparkSession, root: str, before: int) -> str | None:
+    older = [b for b in committed_batches(spark, root) if b < before]
+    return snapshot_path(root, older[-1]) if older else None
+
+
+def read_latest(spark: SparkSession, root: str, ddl: str | None = None) -> DataFrame | None:
+    done = committed_batches(spark, root)
+    if not done:
+        return None
+    reader = spark.read.schema(ddl) if ddl else spark.read
+    return reader.parquet(snapshot_path(root, done[-1]))
