@@ -137,7 +137,8 @@ def feedback_order() -> list[Column]:
     """Most recent first; NULL timestamps lose; ties go to the smallest path.
 
     Repeated paths with differing content are ordered further by reason,
-    reviewer NPI, source and gap type, so the choice is deterministic.
+    reviewer NPI, source, gap type, reviewer name and selected codes, so
+    the choice is deterministic however the rows are batched.
     """
     return [
         F.col("updateTimestamp").desc_nulls_last(),
@@ -146,6 +147,9 @@ def feedback_order() -> list[Column]:
         F.col("userNpi").asc_nulls_last(),
         F.col("source").asc_nulls_last(),
         F.col("gapType").asc_nulls_last(),
+        F.col("userFirstName").asc_nulls_last(),
+        F.col("userLastName").asc_nulls_last(),
+        F.col("selectedMedicalCodes").asc_nulls_last(),
     ]
 
 

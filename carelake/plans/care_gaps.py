@@ -239,7 +239,8 @@ WITH latest AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY patient_key, hcc_key
                   ORDER BY updateTimestamp DESC NULLS LAST, path ASC,
                            actionReason ASC NULLS LAST, userNpi ASC NULLS LAST, source ASC NULLS LAST,
-                           gapType ASC NULLS LAST) AS rn
+                           gapType ASC NULLS LAST, userFirstName ASC NULLS LAST, userLastName ASC NULLS LAST,
+                           selectedMedicalCodes ASC NULLS LAST) AS rn
         FROM (SELECT {_seg('path', 2)} AS patient_key, {_seg('path', 4)} AS hcc_key, * FROM gap_feedback))
   WHERE rn = 1
 ),
