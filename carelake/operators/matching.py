@@ -283,22 +283,90 @@ def claims_fuzzy_match(
     )
 
 
+def _best_named(pairs: DataFrame, keys: Sequence[str], fold_case: bool) -> DataFrame:
+    """Per ``keys``: the candidate with the highest name score, then smallest ``Id``, latest version, smallest name."""
+    scored = pairs.withColumn("_score", name_score(F.col("name"), F.col("provider_name"), fold_case))
+    order = [
+        F.col("_score").desc_nulls_last(),
+        F.col("Id").asc_nulls_last(),
+        F.col("lastUpdatedAt").desc_nulls_last(),
+        F.col("name").asc_nulls_first(),
+    ]
+    return first_per_key(scored, list(keys), order).drop("_score")
+
+
+def _nearest_claim_days(enc_days: DataFrame, claim_days: DataFrame) -> DataFrame:
+    """Per distinct ``dos``: the claim days at the smallest distance (the day itself, or the nearer neighbours)."""
+    days = neighbour_days(enc_days, claim_days, [])
+    same = claim_days.select(F.col("claim_date").alias("dos"), F.lit(True).alias("_same"))
+    before = F.datediff(F.col("dos"), F.col("prev_day"))
+    after = F.datediff(F.col("next_day"), F.col("dos"))
+    nearer = F.filter(
+        F.array(
+            F.when(after.isNull() | (before <= after), F.col("prev_day")),
+            F.when(before.isNull() | (after <= before), F.col("next_day")),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    return days.join(same, "dos", "left").select(
+        "dos", F.when(F.col("_same"), F.array(F.col("dos"))).otherwise(nearer).alias("_days")
+    )
+
+
 def claims_fuzzy_match_any_member(
     encounters: DataFrame, claims: DataFrame, names: DataFrame, rules: MatchRules = FUZZY_RULES
 ) -> DataFrame:
     """Best claim among all claims of any member, scored against provider names (case-folded).
 
-    Claims are collapsed to one row per (date, first NPI, name) after the
-    names are attached, since the order depends on nothing else. Undated
-    claims are candidates for every encounter; their distinct names form a
-    pool that is paired with each encounter (see ``replicated_join``).
+    With no date threshold a winner is either perfect (same day, same first
+    NPI) or, failing that, the best-named claim among the undated claims,
+    which sort before every dated one, or, when there are none, among the
+    claims of the nearest claim day. So:
+
+    * perfect candidates are equi-joined on (day, NPI);
+    * the other winners depend on the encounter only through its provider
+      name (and day), so they are found per distinct provider name, or per
+      (day, provider name), and joined back. Claims are collapsed to one row
+      per (day, name) first, since rows equal there tie on all but ``Id``.
+
+    No encounter is paired with every claim; the only unkeyed pairing is of
+    two distinct-name sets (see ``replicated_join``).
     """
+    if rules.threshold != 0:
+        raise ValueError("any-member matching needs a date threshold of 0")
     enc = _dated_encounters(encounters, require_member=False).drop("memberId")
-    c = _claim_rows(claims)
-    per_member = _collapse(c, ["memberId", "claim_date", "npi1"])
+    per_member = _collapse(_claim_rows(claims), ["memberId", "claim_date", "npi1"])
     named = _with_names(per_member, names)
-    collapsed = _collapse(named, ["claim_date", "npi1", "name"])
-    pairs = candidate_pairs(enc, collapsed, [])
+
+    same_npi = _collapse(named.where(F.col("claim_date").isNotNull() & F.col("npi1").isNotNull()), ["claim_date", "npi1", "name"])
+    perfect = enc.join(
+        same_npi.withColumnsRenamed({"claim_date": "dos", "npi1": "encounter_npi"}), ["dos", "encounter_npi"], "inner"
+    ).withColumns({"claim_date": F.col("dos"), "npi1": F.col("encounter_npi")})
+
+    by_name = _collapse(named, ["claim_date", "name"])
+    undated = by_name.where(F.col("claim_date").isNull()).drop("claim_date")
+    if undated.limit(1).count() > 0:
+        provider_names = enc.select("provider_name").distinct()
+        best = _best_named(replicated_join(provider_names, undated), ["provider_name"], rules.fold_case)
+        best = best.withColumnRenamed("provider_name", "_pn")
+        others = (
+            enc.join(best, F.col("provider_name").eqNullSafe(F.col("_pn")), "inner")
+            .drop("_pn")
+            .withColumn("claim_date", F.lit(None).cast("date"))
+        )
+    else:
+        dated = by_name.where(F.col("claim_date").isNotNull())
+        nearest = _nearest_claim_days(enc.select("dos").distinct(), dated.select("claim_date").distinct())
+        e_days = enc.join(nearest, "dos", "inner").withColumn("claim_date", F.explode("_days")).drop("_days")
+        wanted = e_days.select("claim_date", "provider_name").distinct()
+        best = _best_named(wanted.join(dated, "claim_date", "inner"), ["claim_date", "provider_name"], rules.fold_case)
+        best = best.withColumnsRenamed({"claim_date": "_cd", "provider_name": "_pn"})
+        on = (F.col("claim_date") == F.col("_cd")) & F.col("provider_name").eqNullSafe(F.col("_pn"))
+        others = e_days.join(best, on, "inner").drop("_cd", "_pn")
+    others = others.withColumn("npi1", F.lit(None).cast("string"))
+
+    cols = [*enc.columns, "claim_date", "npi1", "name", "Id", "lastUpdatedAt"]
+    pairs = perfect.select(*cols).unionByName(others.select(*cols))
     best = _rank_and_pick(pairs, rules, "name", None, name_tiebreak=True)
     return best.select(
         "encounter_id", "Id", F.col("claim_date").alias("claimDos"), F.col("name").alias("providerName"),

@@ -79,6 +79,16 @@ def test_fuzzy_any_member_matches_brute_force(spark, base):
     assert_same_rows(spark_rows(m.claims_fuzzy_match_any_member(enc, claims, names)), spark_rows(want))
 
 
+def test_fuzzy_any_member_without_undated_claims_matches_brute_force(spark, base):
+    enc, claims = read_table(spark, base, "encounters"), read_table(spark, base, "claims")
+    claims = claims.where(F.col("serviceStartDate").isNotNull())
+    names = jobs._names(spark, base)
+    want = brute_force(enc, claims, m.FUZZY_RULES, names, by_member=False).select(
+        "encounter_id", "Id", "serviceStartDate", "name", "status", "score", F.col("status") != "PERFECT_MATCH"
+    )
+    assert_same_rows(spark_rows(m.claims_fuzzy_match_any_member(enc, claims, names)), spark_rows(want))
+
+
 def test_same_day_matches_sql(spark, base):
     assert_matches_sql(jobs.claims_same_day_match(spark, base), jobs.CLAIMS_SAME_DAY_MATCH_SQL, base)
 
