@@ -295,6 +295,55 @@ def _best_named(pairs: DataFrame, keys: Sequence[str], fold_case: bool) -> DataF
     return first_per_key(scored, list(keys), order).drop("_score")
 
 
+def best_by_name(queries: DataFrame, pool: DataFrame, keys: Sequence[str], fold_case: bool, near: int = 2) -> DataFrame:
+    """For each distinct ``(keys, provider_name)`` of ``queries``, the best ``pool`` row of the same ``keys``.
+
+    Best is the highest ``name_score`` of the pool's ``name`` against
+    ``provider_name``, then the smallest ``Id``, latest ``lastUpdatedAt`` and
+    smallest name, exactly as if every pool row were scored. It is found
+    without pairing every query with every pool name: an edit distance is at
+    least the difference in length, so a pool name of (folded) length ``la``
+    scores at most ``1 - |la - lb| / max(length(name), 1)``. A first pass
+    scores names within ``near`` characters of the query's length ``lb``,
+    which bounds the best score from below; the second pass equi-joins only
+    the name lengths whose bound reaches it. A query left without a scored
+    candidate (a NULL name, or a pool of NULL names) falls back to the
+    pool's first row by ``Id``, version and name.
+    """
+    fold = F.lower if fold_case else (lambda c: c)
+    keys = list(keys)
+    q = queries.select(*keys, "provider_name").distinct()
+    q_named = q.where(F.col("provider_name").isNotNull()).withColumn("_lb", F.length(fold(F.col("provider_name"))))
+    named = pool.where(F.col("name").isNotNull()).withColumns(
+        {"_la": F.length(fold(F.col("name"))), "_len": F.greatest(F.length("name"), F.lit(1))}
+    )
+    cols = [*keys, "provider_name", "name", "Id", "lastUpdatedAt"]
+
+    close = q_named.withColumn("_la", F.explode(F.sequence(F.greatest(F.col("_lb") - near, F.lit(0)), F.col("_lb") + near)))
+    first = _best_named(close.join(named, [*keys, "_la"], "inner").select(*cols), [*keys, "provider_name"], fold_case)
+    floor = first.select(*keys, "provider_name", name_score(F.col("name"), F.col("provider_name"), fold_case).alias("_floor"))
+
+    # The distinct (length, folded length) pairs of the pool's names: a set
+    # bounded by the longest name, whatever the number of rows.
+    lengths = named.select(*keys, "_la", "_len").distinct()
+    bound = F.lit(1.0) - F.abs(F.col("_la") - F.col("_lb")) / F.col("_len")
+    with_floor = q_named.join(floor, [*keys, "provider_name"], "left")
+    reach = _join_on(with_floor, lengths, keys).where(F.col("_floor").isNull() | (bound >= F.col("_floor")))
+    scored = reach.select(*keys, "provider_name", "_la", "_len").join(named, [*keys, "_la", "_len"], "inner").select(*cols)
+
+    fallback = first_per_key(
+        pool.withColumn("_one", F.lit(1)), [*keys, "_one"],
+        [F.col("Id").asc_nulls_last(), F.col("lastUpdatedAt").desc_nulls_last(), F.col("name").asc_nulls_first()],
+    ).drop("_one")
+    fallback_pairs = _join_on(q, fallback, keys).select(*cols)
+    return _best_named(scored.unionByName(fallback_pairs), [*keys, "provider_name"], fold_case)
+
+
+def _join_on(left: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equi-join on ``keys``; with no keys, pair every left row with ``small``, a table of bounded size, broadcast."""
+    return left.join(small, list(keys), "inner") if keys else left.join(F.broadcast(small), how="inner")
+
+
 def _nearest_claim_days(enc_days: DataFrame, claim_days: DataFrame) -> DataFrame:
     """Per distinct ``dos``: the claim days at the smallest distance (the day itself, or the nearer neighbours)."""
     days = neighbour_days(enc_days, claim_days, [])
@@ -329,8 +378,8 @@ def claims_fuzzy_match_any_member(
       (day, provider name), and joined back. Claims are collapsed to one row
       per (day, name) first, since rows equal there tie on all but ``Id``.
 
-    No encounter is paired with every claim; the only unkeyed pairing is of
-    two distinct-name sets (see ``replicated_join``).
+    Names are compared through ``best_by_name``, which joins by name
+    length, so no encounter or provider name is paired with every claim.
     """
     if rules.threshold != 0:
         raise ValueError("any-member matching needs a date threshold of 0")
@@ -346,9 +395,7 @@ def claims_fuzzy_match_any_member(
     by_name = _collapse(named, ["claim_date", "name"])
     undated = by_name.where(F.col("claim_date").isNull()).drop("claim_date")
     if undated.limit(1).count() > 0:
-        provider_names = enc.select("provider_name").distinct()
-        best = _best_named(replicated_join(provider_names, undated), ["provider_name"], rules.fold_case)
-        best = best.withColumnRenamed("provider_name", "_pn")
+        best = best_by_name(enc, undated, [], rules.fold_case).withColumnRenamed("provider_name", "_pn")
         others = (
             enc.join(best, F.col("provider_name").eqNullSafe(F.col("_pn")), "inner")
             .drop("_pn")
@@ -358,8 +405,7 @@ def claims_fuzzy_match_any_member(
         dated = by_name.where(F.col("claim_date").isNotNull())
         nearest = _nearest_claim_days(enc.select("dos").distinct(), dated.select("claim_date").distinct())
         e_days = enc.join(nearest, "dos", "inner").withColumn("claim_date", F.explode("_days")).drop("_days")
-        wanted = e_days.select("claim_date", "provider_name").distinct()
-        best = _best_named(wanted.join(dated, "claim_date", "inner"), ["claim_date", "provider_name"], rules.fold_case)
+        best = best_by_name(e_days, dated, ["claim_date"], rules.fold_case)
         best = best.withColumnsRenamed({"claim_date": "_cd", "provider_name": "_pn"})
         on = (F.col("claim_date") == F.col("_cd")) & F.col("provider_name").eqNullSafe(F.col("_pn"))
         others = e_days.join(best, on, "inner").drop("_cd", "_pn")

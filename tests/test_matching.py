@@ -103,3 +103,38 @@ def test_no_cartesian_product_in_member_matching(spark, sf001):
     plan = jobs.claims_tiered_match(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def _brute_best_name(queries, pool, keys, fold_case):
+    pairs = queries.select(*keys, "provider_name").distinct().join(pool, keys, "inner") if keys else (
+        queries.select("provider_name").distinct().crossJoin(pool)
+    )
+    return m._best_named(pairs, [*keys, "provider_name"], fold_case)
+
+
+@pytest.mark.parametrize("keys", [[], ["k"]])
+@pytest.mark.parametrize("fold_case", [True, False])
+def test_best_by_name_equals_scoring_every_pair(spark, keys, fold_case):
+    import datetime as dt
+
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
+    pool = spark.createDataFrame(
+        [
+            (1, "Anna Lee", "c1", t1), (1, "anna lee", "c0", t1), (1, "ANNA LEE", "c0", t2), (1, None, "a0", t1),
+            (1, "Bob", "c2", t1), (1, "Roberto Carlos Mendes", "c3", t1), (1, "", "c4", t1), (1, "Zoë Ångström", "c5", None),
+            (2, None, "z1", t1), (2, None, "z0", t2), (3, "Dr. Who", None, t1), (3, "Dr Who", "w1", t1),
+        ],
+        "k int, name string, Id string, lastUpdatedAt timestamp",
+    )
+    queries = spark.createDataFrame(
+        [
+            (1, "anna lee"), (1, "Ana Le"), (1, None), (1, "Roberto"), (1, "zoe angstrom"), (1, "x" * 40), (1, ""),
+            (2, "Anyone"), (2, None), (3, "dr who"), (4, "Nobody"),
+        ],
+        "k int, provider_name string",
+    )
+    if not keys:
+        pool = pool.drop("k")
+    got = m.best_by_name(queries, pool, keys, fold_case)
+    want = _brute_best_name(queries, pool, keys, fold_case)
+    assert_same_rows(spark_rows(got.select(*keys, "provider_name", "name", "Id")), spark_rows(want.select(*keys, "provider_name", "name", "Id")))
