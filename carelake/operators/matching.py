@@ -158,13 +158,13 @@ def candidate_pairs(
     collapsed: DataFrame,
     block: Sequence[str],
 ) -> DataFrame:
-    """Encounter rows paired with collapsed claims on candidate days, plus undated claims.
+    """Encounter rows paired with collapsed claims on candidate days, plus undated claims of the same block.
 
     ``encounters`` carries the block columns and ``dos``; ``collapsed`` the
-    block columns and ``claim_date``. Undated claims join on the block keys;
-    with no block keys they form one pool paired with every encounter
-    (see ``replicated_join``).
+    block columns and ``claim_date``. Undated claims join on the block keys.
     """
+    if not block:
+        raise ValueError("candidate_pairs needs block keys")
     dated = collapsed.where(F.col("claim_date").isNotNull())
     enc_days = encounters.select(*block, "dos").distinct()
     claim_days = dated.select(*block, "claim_date").distinct()
@@ -178,29 +178,10 @@ def candidate_pairs(
     on_dated = e.join(dated, [*block, "claim_date"], "inner")
     undated = collapsed.where(F.col("claim_date").isNull()).drop("claim_date")
     enc = encounters.withColumn("claim_date", F.lit(None).cast("date"))
-    if block:
-        on_undated = enc.join(undated, list(block), "inner")
-    else:
-        on_undated = replicated_join(enc, undated)
+    on_undated = enc.join(undated, list(block), "inner")
     return on_dated.unionByName(on_undated.select(*on_dated.columns))
 
 
-def replicated_join(big: DataFrame, pool: DataFrame, max_broadcast_rows: int = 200_000, buckets: int = 64) -> DataFrame:
-    """Pair every row of ``big`` with every row of a keyless ``pool``.
-
-    A pool whose measured size is under ``max_broadcast_rows`` is broadcast.
-    A larger one is copied into ``buckets`` salted replicas and ``big`` is
-    spread over the same salts, so the pairing is spread over many tasks
-    rather than one.
-    """
-    n = pool.count()
-    if n <= max_broadcast_rows:
-        return big.crossJoin(F.broadcast(pool))
-    salted = pool.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    spread = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(buckets)))
-    return spread.join(salted, "_salt", "inner").drop("_salt")
-
-
 def _rank_and_pick(pairs: DataFrame, rules: MatchRules, name_col: str, state_col: str | None, name_tiebreak: bool) -> DataFrame:
     d = F.abs(F.datediff(F.col("claim_date"), F.col("dos"))).cast("bigint")
     score = name_score(F.col(name_col), F.col("provider_name"), rules.fold_case)
