@@ -183,46 +183,48 @@ def gap_evidence(gaps: DataFrame, dx: DataFrame, latest: DataFrame, rules: Rules
 
     Selected codes are reduced to distinct ``(hcc_key, code)`` pairs and
     joined to dx rows on both columns, so a dx row meets at most one
-    selected code: no dx-times-codes product is formed. Every measure
-    ignores repeats, so dx rows are reduced to distinct tuples before the
-    distinct counts.
+    selected code: no dx-times-codes product is formed. A source decides
+    its bucket, so every source measure comes from one row per
+    ``(hcc_key, source)`` (whether any of its codes matched), aggregated
+    map-side; matched codes are the selected pairs with a dx row (a
+    semi-join). No distinct-count expansion of the dx rows is needed.
     """
     selected = (
         explode_selected_codes(latest)
         .where(F.col("selected_code").isNotNull())
-        .select("hcc_key", F.col("selected_code").alias("normalized_code"), F.lit(True).alias("matched"))
+        .select("hcc_key", F.col("selected_code").alias("normalized_code"))
         .distinct()
     )
     total = selected.groupBy("hcc_key").agg(F.count("*").alias("total"))
-    dx_rows = (
-        dx.select(
-            path_segment("path", 3).alias("hcc_key"),
-            normalize_code("icdCode").alias("normalized_code"),
-            "source",
-            rules.bucket(F.col("source")).alias("bucket"),
-        )
-        .where(F.col("hcc_key").isNotNull())
-        .distinct()
-        .join(selected, ["hcc_key", "normalized_code"], "left")
-        .withColumn("matched", F.coalesce("matched", F.lit(False)))
+    dx_codes = dx.select(
+        path_segment("path", 3).alias("hcc_key"), normalize_code("icdCode").alias("normalized_code"), "source"
+    ).where(F.col("hcc_key").isNotNull())
+    matched = (
+        selected.join(dx_codes.select("hcc_key", "normalized_code"), ["hcc_key", "normalized_code"], "left_semi")
+        .groupBy("hcc_key")
+        .agg(F.count("*").alias("matched"))
+    )
+    per_source = (
+        dx_codes.join(selected.withColumn("_hit", F.lit(True)), ["hcc_key", "normalized_code"], "left")
+        .groupBy("hcc_key", "source")
+        .agg(F.max(F.coalesce("_hit", F.lit(False))).alias("_hit"))
+        .withColumn("bucket", rules.bucket(F.col("source")))
     )
-    m = F.col("matched")
+    hit, named = F.col("_hit"), F.col("source").isNotNull()
     flags = []
     for b in BUCKETS_V2:
-        is_b = F.col("bucket") == b
-        flags.append(F.max(F.when(m & is_b, 1).otherwise(0)).cast("bigint").alias(f"{b.lower()}_match"))
+        flags.append(F.max(F.when(hit & (F.col("bucket") == b), 1).otherwise(0)).cast("bigint").alias(f"{b.lower()}_match"))
     for b in BUCKETS_V2:
         flags.append(F.max(F.when(F.col("bucket") == b, 1).otherwise(0)).cast("bigint").alias(f"{b.lower()}_any"))
-    per_gap = dx_rows.groupBy("hcc_key").agg(
-        F.count_distinct(F.when(m, F.col("normalized_code"))).alias("matched"),
-        F.count_distinct(F.when(m, F.col("source"))).alias("sources"),
-        F.count_distinct("source").alias("dx_source_count"),
+    per_gap = per_source.groupBy("hcc_key").agg(
+        F.count_if(hit & named).alias("sources"),
+        F.count_if(named).alias("dx_source_count"),
         *flags,
     )
     measures = ["total", "matched", "sources", "dx_source_count"] + [
         f"{b.lower()}_{kind}" for kind in ("match", "any") for b in BUCKETS_V2
     ]
-    out = _gap_keys(gaps).join(total, "hcc_key", "left").join(per_gap, "hcc_key", "left")
+    out = _gap_keys(gaps).join(total, "hcc_key", "left").join(matched, "hcc_key", "left").join(per_gap, "hcc_key", "left")
     return out.select("hcc_key", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in measures])
 
 
