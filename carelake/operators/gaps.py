@@ -186,8 +186,9 @@ def gap_evidence(gaps: DataFrame, dx: DataFrame, latest: DataFrame, rules: Rules
     selected code: no dx-times-codes product is formed. A source decides
     its bucket, so every source measure comes from one row per
     ``(hcc_key, source)`` (whether any of its codes matched), aggregated
-    map-side; matched codes are the selected pairs with a dx row (a
-    semi-join). No distinct-count expansion of the dx rows is needed.
+    map-side; selected and matched codes are counted together, a code
+    matching when some dx row carries it. No distinct-count expansion of
+    the dx rows is needed.
     """
     selected = (
         explode_selected_codes(latest)
@@ -195,14 +196,14 @@ def gap_evidence(gaps: DataFrame, dx: DataFrame, latest: DataFrame, rules: Rules
         .select("hcc_key", F.col("selected_code").alias("normalized_code"))
         .distinct()
     )
-    total = selected.groupBy("hcc_key").agg(F.count("*").alias("total"))
     dx_codes = dx.select(
         path_segment("path", 3).alias("hcc_key"), normalize_code("icdCode").alias("normalized_code"), "source"
     ).where(F.col("hcc_key").isNotNull())
-    matched = (
-        selected.join(dx_codes.select("hcc_key", "normalized_code"), ["hcc_key", "normalized_code"], "left_semi")
+    found = dx_codes.select("hcc_key", "normalized_code").distinct().withColumn("_found", F.lit(True))
+    codes = (
+        selected.join(found, ["hcc_key", "normalized_code"], "left")
         .groupBy("hcc_key")
-        .agg(F.count("*").alias("matched"))
+        .agg(F.count("*").alias("total"), F.count_if(F.col("_found").isNotNull()).alias("matched"))
     )
     per_source = (
         dx_codes.join(selected.withColumn("_hit", F.lit(True)), ["hcc_key", "normalized_code"], "left")
@@ -224,7 +225,7 @@ def gap_evidence(gaps: DataFrame, dx: DataFrame, latest: DataFrame, rules: Rules
     measures = ["total", "matched", "sources", "dx_source_count"] + [
         f"{b.lower()}_{kind}" for kind in ("match", "any") for b in BUCKETS_V2
     ]
-    out = _gap_keys(gaps).join(total, "hcc_key", "left").join(matched, "hcc_key", "left").join(per_gap, "hcc_key", "left")
+    out = _gap_keys(gaps).join(codes, "hcc_key", "left").join(per_gap, "hcc_key", "left")
     return out.select("hcc_key", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in measures])
 
 
