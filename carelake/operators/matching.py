@@ -285,9 +285,10 @@ def best_by_name(queries: DataFrame, pool: DataFrame, keys: Sequence[str], fold_
     without pairing every query with every pool name: an edit distance is at
     least the difference in length, so a pool name of (folded) length ``la``
     scores at most ``1 - |la - lb| / max(length(name), 1)``. A first pass
-    scores names within ``near`` characters of the query's length ``lb``,
-    which bounds the best score from below; the second pass equi-joins only
-    the name lengths whose bound reaches it. A query left without a scored
+    scores the names whose length is within ``near`` characters of the
+    query's length ``lb`` (or as near as any pool length comes), which
+    bounds the best score from below; the second pass equi-joins only the
+    name lengths whose bound reaches it. A query left without a scored
     candidate (a NULL name, or a pool of NULL names) falls back to the
     pool's first row by ``Id``, version and name.
     """
@@ -300,13 +301,20 @@ def best_by_name(queries: DataFrame, pool: DataFrame, keys: Sequence[str], fold_
     )
     cols = [*keys, "provider_name", "name", "Id", "lastUpdatedAt"]
 
-    close = q_named.withColumn("_la", F.explode(F.sequence(F.greatest(F.col("_lb") - near, F.lit(0)), F.col("_lb") + near)))
-    first = _best_named(close.join(named, [*keys, "_la"], "inner").select(*cols), [*keys, "provider_name"], fold_case)
-    floor = first.select(*keys, "provider_name", name_score(F.col("name"), F.col("provider_name"), fold_case).alias("_floor"))
-
     # The distinct (length, folded length) pairs of the pool's names: a set
     # bounded by the longest name, whatever the number of rows.
     lengths = named.select(*keys, "_la", "_len").distinct()
+    gap = F.abs(F.col("_la") - F.col("_lb"))
+    per_query = Window.partitionBy(*keys, "provider_name")
+    close = (
+        _join_on(q_named, lengths.select(*keys, "_la").distinct(), keys)
+        .withColumn("_nearest", F.min(gap).over(per_query))
+        .where(gap <= F.greatest(F.col("_nearest"), F.lit(near)))
+        .select(*keys, "provider_name", "_la")
+    )
+    first = _best_named(close.join(named, [*keys, "_la"], "inner").select(*cols), [*keys, "provider_name"], fold_case)
+    floor = first.select(*keys, "provider_name", name_score(F.col("name"), F.col("provider_name"), fold_case).alias("_floor"))
+
     bound = F.lit(1.0) - F.abs(F.col("_la") - F.col("_lb")) / F.col("_len")
     with_floor = q_named.join(floor, [*keys, "provider_name"], "left")
     reach = _join_on(with_floor, lengths, keys).where(F.col("_floor").isNull() | (bound >= F.col("_floor")))
