@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Item words in one automaton; about 300 bytes of memory each.
@@ -165,37 +165,45 @@ def _matcher(automaton):
     return match
 
 
-@F.pandas_udf(_LEAKS)
-def _merge(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+def _merge(a: Column, b: Column) -> Column:
     """Join what two blocks of items have found."""
-    spans = []
-    for x, y in zip(a["spans"], b["spans"], strict=True):
-        merged: list[dict] = []
-        for s in sorted([*x, *y], key=lambda s: s["first"]):
-            if merged and merged[-1]["past"] >= s["first"]:
-                merged[-1]["past"] = max(merged[-1]["past"], s["past"])
-            else:
-                merged.append(dict(s))
-        spans.append(merged)
-    items = [sorted({*x, *y}) for x, y in zip(a["items"], b["items"], strict=True)]
-    return pd.DataFrame({"n_words": a["n_words"], "spans": spans, "items": items})
-
-
-@F.pandas_udf("string")
-def _without(text: pd.Series, spans: pd.Series) -> pd.Series:
+
+    @F.pandas_udf(_LEAKS)
+    def merge(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        spans = []
+        for x, y in zip(a["spans"], b["spans"], strict=True):
+            merged: list[dict] = []
+            for s in sorted([*x, *y], key=lambda s: s["first"]):
+                if merged and merged[-1]["past"] >= s["first"]:
+                    merged[-1]["past"] = max(merged[-1]["past"], s["past"])
+                else:
+                    merged.append(dict(s))
+            spans.append(merged)
+        items = [sorted({*x, *y}) for x, y in zip(a["items"], b["items"], strict=True)]
+        return pd.DataFrame({"n_words": a["n_words"], "spans": spans, "items": items})
+
+    return merge(a, b)
+
+
+def _without(text: str, spans: str) -> Column:
     """The texts without the given word ranges; everything else stays byte for byte."""
-    out = []
-    for t, found in zip(text, spans, strict=True):
-        if t is None or not len(found):
-            out.append(t)
-            continue
-        data, at, kept = t.encode(), 0, []
-        places = [m.span() for m in _WORD.finditer(data)]
-        for s in found:
-            kept.append(data[at : places[s["first"]][0]])
-            at = places[s["past"] - 1][1]
-        out.append(b"".join([*kept, data[at:]]).decode())
-    return pd.Series(out)
+
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
+        out = []
+        for t, found in zip(text, spans, strict=True):
+            if t is None or not len(found):
+                out.append(t)
+                continue
+            data, at, kept = t.encode(), 0, []
+            places = [m.span() for m in _WORD.finditer(data)]
+            for s in found:
+                kept.append(data[at : places[s["first"]][0]])
+                at = places[s["past"] - 1][1]
+            out.append(b"".join([*kept, data[at:]]).decode())
+        return pd.Series(out, dtype=object)
+
+    return cut(text, spans)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame, text_column: str = "text", window: int = 10, max_coverage: float = 0.5) -> DataFrame:
