@@ -5,7 +5,7 @@ minimum hashes are computed once and every *pair* of collections forms a table k
 number of hash functions grows with the square root of the number of tables.
 
 Documents that meet in a table are not compared pairwise. Each is compared with the table
-entry's *centre*, the set with the most copies. Two documents ``x`` and ``y`` of an entry that
+entry's *centre*, a set with many copies. Two documents ``x`` and ``y`` of an entry that
 are linked while ``x`` isn't linked to the centre must differ from the centre in the same
 places: more than (1 - r) / 2 of the ways in which ``y`` differs (r: the largest share by which
 linked sets differ). A prefix join on those differences finds all such pairs, so large groups
@@ -125,11 +125,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     keys = F.expr("flatten(transform(p, (x, k) -> transform(slice(p, k + 2, size(p)), y -> xxhash64(x.i, x.part, y.i, y.part))))")
     tables = per_set.select("id", (F.col("copies") + F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 31)).alias("rank"), F.explode(keys).alias("key"))
     tables = stored(spark, tables, f"{work}/tables")
-    centres = tables.groupBy("key").agg(F.max_by("id", "rank").alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre")
+    # The centre of a table entry is the highest-ranked set among its members' own best centres, so
+    # entries of one group of near copies agree on the text that the copies come from.
+    best = F.max(F.struct("rank", "id")).alias("best")
+    centres = tables.groupBy("key").agg(best, F.count("*").alias("n")).where("n > 1").select("key", "best")
+    tables = tables.join(centres, "key").select("key", "id", "best")
+    homes = tables.groupBy("id").agg(F.max("best").alias("home"))
+    centres = tables.join(homes, "id").groupBy("key").agg(F.max("home")["id"].alias("centre"))
     spokes = stored(spark, tables.join(centres, "key").where("id != centre").select("id", "centre").distinct(), f"{work}/spokes")
 
     met = spokes.select("id").union(spokes.select("centre")).distinct()
-    texts = stored(spark, docs.join(met, "id").dropDuplicates(["id"]), f"{work}/texts")
+    # These ids grow with the corpus, so they are never broadcast.
+    texts = stored(spark, docs.join(met.hint("merge"), "id").dropDuplicates(["id"]), f"{work}/texts")
     centre_texts = texts.select(F.col("id").alias("centre"), F.col("text").alias("centre_text"))
     compare = _comparer(shingle, percent)
     compared = spokes.join(texts, "id").join(centre_texts, "centre").select("id", "centre", compare("text", "centre_text").alias("r"))

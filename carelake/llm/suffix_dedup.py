@@ -30,7 +30,7 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     for i in range(known):
         key <<= 9
         key[: n - i] |= symbols[i:]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     key = key[order]
     new = np.concatenate(([True], key[1:] != key[:-1]))
     rank = np.empty(n, np.int64)
@@ -44,7 +44,7 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
         after = rows + known
         following = np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
         key = head[tied] * (n + 1) + following
-        by = np.argsort(key, kind="stable")
+        by = np.argsort(key)
         order[tied], key = rows[by], key[by]
         new[tied] = np.concatenate(([True], key[1:] != key[:-1]))
         known *= 2
@@ -57,7 +57,7 @@ def shared_prefixes(symbols: np.ndarray, min_length: int) -> np.ndarray:
     """
     n = len(symbols)
     order = suffix_order(symbols, min_length)
-    before = symbols[order - 1].astype(np.int64)
+    before = symbols[order - 1]
     by_symbol = np.argsort(before, kind="stable")
     step = np.empty(n, np.int64)  # the row of the suffix that starts one symbol earlier
     step[by_symbol] = np.arange(n)
