@@ -31,7 +31,7 @@ from carelake.session import new_run_dir
 #: Differing fragments of one anchor that a task compares at once.
 GROUP_LIMIT = 20_000
 #: Bytes of fragments that a task compares at once, unless one anchor has more.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,7 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     order = np.argsort(key)
     key = key[order]
     new = np.concatenate(([True], key[1:] != key[:-1]))
-    rank = np.empty(n, np.int64)
+    rank = np.empty(n, np.int32)
     while True:
         head = np.maximum.accumulate(np.where(new, np.arange(n), 0))
         rank[order] = head
@@ -43,7 +43,7 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
         rows = order[tied]
         after = rows + known
         following = np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
-        key = head[tied] * (n + 1) + following
+        key = head[tied].astype(np.int64) * (n + 1) + following
         by = np.argsort(key)
         order[tied], key = rows[by], key[by]
         new[tied] = np.concatenate(([True], key[1:] != key[:-1]))
@@ -59,7 +59,7 @@ def shared_prefixes(symbols: np.ndarray, min_length: int) -> np.ndarray:
     order = suffix_order(symbols, min_length)
     before = symbols[order - 1]
     by_symbol = np.argsort(before, kind="stable")
-    step = np.empty(n, np.int64)  # the row of the suffix that starts one symbol earlier
+    step = np.empty(n, np.int32)  # the row of the suffix that starts one symbol earlier
     step[by_symbol] = np.arange(n)
     same = before[by_symbol][1:] == before[by_symbol][:-1]
     last, next_ = np.full(n, -1), np.full(n, n)  # the nearest rows with the same symbol before them
