@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies cut a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Encoded stretches that a worker remembers, each at most this many characters.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 64
+REMEMBERED, REMEMBERED_CHARS = 400_000, 64
+#: White space that only the pattern above cuts right; elsewhere a text can be cut at its spaces.
+_WIDE_SPACE = regex.compile(r"\s\s")
 #: Tokens that are decoded at once.
 DECODE_BLOCK = 1 << 16
 
@@ -34,6 +36,22 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in own)}
 
 
+class _AfterSpace(dict):
+    """What stands between two spaces, to the packed ids of it and the space before it."""
+
+    def __init__(self, coder: BytePairCoder):
+        super().__init__()
+        self.coder = coder
+
+    def __missing__(self, part: str) -> bytes:
+        packed = b"".join(map(self.coder.__getitem__, SPLIT.findall(" " + part)))
+        if len(part) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[part] = packed
+        return packed
+
+
 class BytePairCoder(dict):
     """Encodes and decodes with one vocabulary. As a mapping: a stretch of text to its packed ids."""
 
@@ -56,6 +74,7 @@ class BytePairCoder(dict):
         self.special = {t: np.uint32(i).tobytes() for t, i in special.items()}
         self._cut = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.lookahead = self._sufficient_lookahead()
+        self.after_space = _AfterSpace(self)
 
     def _sufficient_lookahead(self) -> int:
         """Bytes behind a token that can still change it, by one pass over the merges in order."""
@@ -106,14 +125,21 @@ class BytePairCoder(dict):
             self[stretch] = packed
         return packed
 
+    def _encode_plain(self, text: str) -> bytes:
+        """Encode a text without special tokens."""
+        if _WIDE_SPACE.search(text):
+            return b"".join(map(self.__getitem__, SPLIT.findall(text)))
+        first, *rest = text.split(" ")
+        return b"".join([*map(self.__getitem__, SPLIT.findall(first)), *map(self.after_space.__getitem__, rest)])
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         out, at = [], 0
         for m in self._cut.finditer(text) if self._cut else ():
-            out += map(self.__getitem__, SPLIT.findall(text[at : m.start()]))
+            out.append(self._encode_plain(text[at : m.start()]))
             out.append(self.special[m[0]])
             at = m.end()
-        out += map(self.__getitem__, SPLIT.findall(text[at:]))
+        out.append(self._encode_plain(text[at:]))
         return b"".join(out)
 
     def decode(self, packed: bytes) -> str:

@@ -82,7 +82,7 @@ def repeated_words(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.ToxicityModel:
     """Trained on the labelled documents that are not held out."""
     labels = table(spark, base_dir, "labels").where(~_held_out(TOXICITY_HELD_OUT)).select("doc_id", "toxic")
-    return toxicity.train_toxicity_model(table(spark, base_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train_toxicity_model(table(spark, base_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
