@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies cut a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Encoded stretches that a worker remembers, each at most this many characters.
-REMEMBERED, REMEMBERED_CHARS = 400_000, 64
+REMEMBERED, REMEMBERED_CHARS = 150_000, 64
 #: White space that only the pattern above cuts right; elsewhere a text can be cut at its spaces.
 _WIDE_SPACE = regex.compile(r"\s\s")
 #: Tokens that are decoded at once.

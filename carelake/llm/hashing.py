@@ -14,7 +14,7 @@ import numpy as np
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Texts are joined up to this many bytes before numpy works on them.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True

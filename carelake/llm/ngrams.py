@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Characters that numpy works on at once; a longer text stands alone.
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 #: Characters put behind each text, so that no n-gram holds letters of two texts.
 GAP = 6
 
