@@ -120,9 +120,7 @@ def insert_documents(
     token = batch or uuid.uuid4().hex
     valid, rejects = validate_documents(requests)
     docs = valid.select(
-        F.substring(F.sha2(F.concat_ws("/", F.lit(token), F.col(request_key).cast("string")), 256), 1, 20).alias(
-            "doc_id"
-        ),
+        F.sha2(F.concat_ws("/", F.lit(token), F.col(request_key).cast("string")), 256).alias("doc_id"),
         *REQUIRED_FIELDS,
         _ts(now).alias("created_at"),
         F.lit(None).cast("timestamp").alias("updated_at"),

@@ -14,6 +14,7 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
 
     Wall-clock timestamps (``timestamp_ntz``) are read as UTC instants.
     Only the declared columns are selected, so the scan reads only those.
+    Raises ValueError if one is missing.
     """
     target = StructType.fromDDL(ddl)
     have = {f.name: f.dataType for f in df.schema.fields}
@@ -22,10 +23,9 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
         c = F.col(field.name)
         src = have.get(field.name)
         if src is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
+            raise ValueError(f"column {field.name} is missing; there are {', '.join(sorted(have))}")
         if isinstance(src, TimestampNTZType) and isinstance(field.dataType, TimestampType):
-            c = F.to_utc_timestamp(c.cast("timestamp"), F.current_timezone())
+            c = F.from_utc_timestamp(c.cast("timestamp"), F.current_timezone())
         elif src != field.dataType:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
