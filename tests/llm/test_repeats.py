@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from carelake.llm import repeats
 from carelake.llm.suffix_dedup import compare_fragments, remove_repeated_bytes
 from carelake.llm.substring_dedup import remove_repeated_words
 
@@ -47,3 +48,11 @@ def test_repeated_words(spark, rng):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(spark, empty).count() == remove_repeated_words(spark, empty).count() == 0
+
+
+def test_large_groups_are_counted_instead(spark, rng, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_LIMIT", 1)
+    docs = made_up_docs(rng)
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: list(bytes(r.kept)) for r in remove_repeated_bytes(spark, df, min_length=90).collect()}
+    assert got == expected({i: list((t or "").encode()) for i, t in docs}, 90)
