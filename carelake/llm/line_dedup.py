@@ -24,12 +24,18 @@ BUCKETS = 1 << 14
 _WHITE = " \t\x0b\f\r"
 
 
-def _members(line: str) -> Column:
-    """The hashes of the distinct runs of ``RUN`` words in a line; null if it has fewer words."""
-    words = F.split(F.btrim(line, F.lit(_WHITE)), "[ \\t-\\r]+")
-    runs = lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - RUN), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(RUN))))
-    # The outer array has one element. It gives the words a name, so that they are split once and not for each run.
-    return F.get(F.transform(F.array(words), lambda w: F.when(F.size(w) >= RUN, F.array_distinct(runs(w)))), F.lit(0))
+def _with_members(df: DataFrame, line: str) -> DataFrame:
+    """``df`` with ``members`` for ``line``: the hashes of its distinct runs of ``RUN`` words, null if it has fewer words.
+
+    Each word is hashed once; runs of two, four and five words are hashes of shorter ones. The steps are
+    separate projections, so that Spark evaluates each once.
+    """
+    white = F.when(F.col(line).rlike("[\\t\\x0B\\f\\r]"), F.regexp_replace(line, "[\\t\\x0B\\f\\r]", " ")).otherwise(F.col(line))
+    pair = lambda a, b, skip: F.zip_with(a, F.slice(b, skip + 1, F.greatest(F.size(b) - skip, F.lit(0))), lambda x, y: F.xxhash64(x, y))
+    df = df.select(*[c for c in df.columns if c != line], F.transform(F.array_remove(F.split(white, " "), ""), lambda w: F.xxhash64(w)).alias("__1"))
+    df = df.withColumn("__2", pair("__1", "__1", 1)).withColumn("__4", pair("__2", "__2", 2)).withColumn("__5", pair("__4", "__1", RUN - 1))
+    runs = F.array_distinct(F.slice("__5", 1, F.greatest(F.size("__1") - RUN + 1, F.lit(0))))
+    return df.withColumn("members", F.when(F.size("__1") >= RUN, runs)).drop("__1", "__2", "__4", "__5")
 
 
 def _least_overlap(a: str, b: str, percent: int) -> Column:
@@ -54,23 +60,24 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, id_column: str = "doc_i
     work = new_run_dir(spark, "lines")
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     lines = docs.select("id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    members = lines.select("id", "line_no", _members("line").alias("members"))
+    members = _with_members(lines, "line")
 
     bucket = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")
     counts = {r.b: r.n for r in members.select(F.explode_outer("members").alias("h")).groupBy(bucket(F.col("h")).alias("b")).agg(F.count("*").alias("n")).collect() if r.b is not None}
     classes = F.split(F.lit(",".join(str(int(8 * log2(1 + counts.get(b, 0)))) for b in range(BUCKETS))), ",").cast("array<bigint>")
-    ranked = F.array_sort(F.transform("members", lambda h: F.shiftleft(F.element_at(classes, bucket(h) + 1), 54).bitwiseOR(F.shiftrightunsigned(h, 10))))
-    size = F.size("members")
-    prefix = F.slice(ranked, 1, size - F.ceil(percent / 100 * size - 1e-9).cast("int") + 1)
-    lines = stored(spark, members.select("id", "line_no", F.xxhash64(F.array_sort("members")).alias("key"), size.alias("n"), prefix.alias("prefix")), f"{work}/lines").where("n > 0")
-
-    # Members of prefixes that different sets share. One exchange serves the grouping and the join.
-    met = lines.select("key", "n", F.posexplode("prefix").alias("at", "member")).repartition("member")
-    several = met.groupBy("member").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("member")
-    met = met.join(several, "member").distinct()
-    first = lines.groupBy("key").agg(F.count("*").alias("copies"), F.min(F.struct("id", "line_no")).alias("first"))
+    ranked = F.sort_array(F.transform("members", lambda h: F.shiftleft(F.element_at(classes, bucket(h) + 1), 54).bitwiseOR(F.shiftrightunsigned(h, 10))))
+    ranked = members.select("id", "line_no", ranked.alias("ranked"))
+    size = F.size("ranked")
+    prefix = F.slice("ranked", 1, size - F.ceil(percent / 100 * size - 1e-9).cast("int") + 1)
+    lines = stored(spark, ranked.select("id", "line_no", F.xxhash64("ranked").alias("key"), size.alias("n"), prefix.alias("prefix")), f"{work}/lines").where("n > 0")
+
+    # Equal sets count once from here on.
+    first = lines.groupBy("key").agg(F.count("*").alias("copies"), F.min(F.struct("id", "line_no")).alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     first = stored(spark, first, f"{work}/first")
-    met = stored(spark, met.join(first.select("key", "first"), "key"), f"{work}/met")
+    # Members of prefixes that different sets share. One exchange serves the grouping and the join.
+    met = first.select("key", "first", "n", F.posexplode("prefix").alias("at", "member")).repartition("member")
+    several = met.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1").select("member")
+    met = stored(spark, met.join(several, "member"), f"{work}/met")
 
     def possible(x: str, y: str) -> Column:
         rest = F.least(F.col(f"{x}.n") - F.col(f"{x}.at"), F.col(f"{y}.n") - F.col(f"{y}.at"))
@@ -84,7 +91,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, id_column: str = "doc_i
     wanted = met.select("key", "first").distinct().groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.line_no").alias("line_no"), "key")).alias("wanted"))
     texts = docs.join(wanted, "id").select(F.split("text", "\n").alias("all"), "wanted")
     texts = texts.select(F.explode(F.transform("wanted", lambda w: F.struct(w["key"].alias("key"), F.get("all", w["line_no"]).alias("line")))).alias("w")).select("w.*")
-    sets = stored(spark, texts.dropDuplicates(["key"]).select("key", _members("line").alias("members")), f"{work}/sets")
+    sets = stored(spark, _with_members(texts.dropDuplicates(["key"]), "line"), f"{work}/sets")
 
     similar = stored(spark, _similar(near, sets, percent), f"{work}/similar")
     gone = similar.select("key").distinct()
@@ -93,7 +100,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, id_column: str = "doc_i
     rest = left.alias("x").join(met.alias("y"), (F.col("x.member") == F.col("y.member")) & earlier & possible("x", "y")).select(*pair).distinct()
     gone = gone.union(_similar(rest.join(near, ["key", "other"], "left_anti"), sets, percent).select("key")).distinct()
 
-    fate = first.join(gone.withColumn("gone", F.lit(True)), "key", "left").where("gone OR copies > 1").select("key", "first", "gone")
+    fate = first.select("key", "copies", "first").join(gone.withColumn("gone", F.lit(True)), "key", "left").where("gone OR copies > 1").select("key", "first", "gone")
     out = lines.select("id", "line_no", "key").join(fate, "key").where("gone OR first != struct(id, line_no)")
     return out.select(F.col("id").alias(id_column), "line_no")
 
