@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.tables import bound_batches
+
 #: How byte-level vocabularies cut a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Encoded stretches that a worker remembers, each at most this many characters.
@@ -166,6 +168,7 @@ def encoder(spark: SparkSession, vocabulary: str):
 
     Strings of special tokens become those tokens. Null counts as empty.
     """
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("binary")
@@ -178,6 +181,7 @@ def encoder(spark: SparkSession, vocabulary: str):
 
 def decoder(spark: SparkSession, vocabulary: str):
     """The inverse of ``encoder``: a function from packed ids to text. Null counts as empty."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("string")

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.tables import bound_batches
+
 #: Item words in one automaton; about 300 bytes of memory each.
 BLOCK_WORDS = 200_000
 
@@ -140,6 +142,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame, text_colu
     (their ids as strings, sorted). Null texts and items have no words. An existing column named
     ``leaks`` is replaced; all others stay as they are.
     """
+    bound_batches(spark)
     item_rows = items.select(F.col(item_id).cast("string"), item_text)
     found = None
     for block in _blocks(item_rows, BLOCK_WORDS):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.hashing import Runs, Words, chunks, mix, signed
-from carelake.llm.tables import components, stored
+from carelake.llm.tables import bound_batches, components, stored
 from carelake.session import new_run_dir
 
 #: Collections, and minimum hashes in each. A pair of sets with similarity 0.85 is missed with
@@ -109,6 +109,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     text, or one without words, is linked with nothing. Ids are unique; rows that repeat an id
     must repeat its text. A row without id is its own component, null, and kept.
     """
+    bound_batches(spark)
     work = new_run_dir(spark, "near-duplicates")
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sketches = stored(spark, docs.select("id", _sketcher(shingle)("text").alias("s")).select("id", "s.*"), f"{work}/sketches")

@@ -7,6 +7,21 @@ from pyspark.sql import functions as F
 
 from carelake.session import new_run_dir
 
+#: Bytes of texts that travel to a Python worker at once; a longer text travels alone.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches at ``BATCH_BYTES`` or less.
+
+    Batches otherwise hold thousands of texts, of which a worker needs several copies at a time.
+    A smaller limit that the session already has stays.
+    """
+    limit = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+    if not 0 < limit <= BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
 
 def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that losing an executor costs no earlier step."""

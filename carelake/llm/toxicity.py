@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.ngrams import Characters, batches
+from carelake.llm.tables import bound_batches
 
 BITS, SHORTEST, LONGEST = 18, 3, 5
 #: Words in a passage.
@@ -162,6 +163,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel):
 
     Null counts as empty; texts without words get the lowest of scores.
     """
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
