@@ -191,3 +191,20 @@ def decoder(spark: SparkSession, vocabulary: str):
 
     return decode
 
+
+def recoder(spark: SparkSession, vocabulary: str):
+    """A function from a text column to a struct of its packed ``ids`` and the text ``decoded`` from them.
+
+    It encodes once. With ``decoder`` applied to the result of ``encoder``, Spark would run the
+    encoder a second time for the column of ids. Null counts as empty.
+    """
+    bound_batches(spark)
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def recode(text: pd.Series) -> pd.DataFrame:
+        coder = _coder(shared.value)
+        ids = [coder.encode(t or "") for t in text]
+        return pd.DataFrame({"ids": ids, "decoded": [coder.decode(i) for i in ids]}, dtype=object)
+
+    return recode

@@ -108,8 +108,7 @@ def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its token ids, and the text that they decode to, as digests."""
-    vocab = vocabulary(spark)
-    docs = table(spark, base_dir, "documents").select("doc_id", bpe.encoder(spark, vocab)("text").alias("ids"))
-    docs = docs.select("doc_id", "ids", bpe.decoder(spark, vocab)("ids").alias("decoded"))
+    recode = bpe.recoder(spark, vocabulary(spark))
+    docs = table(spark, base_dir, "documents").select("doc_id", recode("text").alias("r")).select("doc_id", "r.*")
     tokens = (F.octet_length("ids") / 4).cast("long")
     return docs.select("doc_id", tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

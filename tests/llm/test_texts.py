@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from carelake.llm import decontamination, language, licenses, quality_rules, toxicity
-from carelake.llm.bpe import BytePairCoder
+from carelake.llm.bpe import BytePairCoder, recoder
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -92,3 +92,14 @@ def test_licence_notices(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: [(n.line, n.licence) for n in r.notices] for r in licenses.find_licences(df).collect()}
     assert found == {0: [], 1: [], 2: [], 3: [(1, "MIT")], 4: [(0, "CC-BY-NC-4.0")], 5: []}
+
+
+def test_recoding_a_column_gives_ids_and_the_same_text(spark):
+    with open(VOCABULARY, encoding="utf-8") as f:
+        vocabulary = f.read()
+    texts = [None, "", "plain words", "Ünï 漢字 🙂\n\n  x", "plain words"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    coder = BytePairCoder(vocabulary)
+    for r in df.select("text", recoder(spark, vocabulary)("text").alias("r")).collect():
+        assert bytes(r.r.ids) == coder.encode(r.text or "")
+        assert r.r.decoded == (r.text or "")
