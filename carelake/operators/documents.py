@@ -85,7 +85,15 @@ def keyset_page(docs: DataFrame, last_doc_id: str | None = None, per_page: int =
 
 
 def is_json_object(c: Column) -> Column:
-    return false_if_null(F.schema_of_variant(F.try_parse_json(c)).startswith("OBJECT"))
+    """Whether the whole text is one JSON object; keys may repeat.
+
+    Spark's parsers ignore what follows the first value. The text is therefore parsed as the
+    first of two array elements, and the second, a hash of the text, has to be found behind it.
+    """
+    mark = F.xxhash64(c).cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), c, F.lit(","), mark, F.lit("]")), "array<string>", strict)
+    return false_if_null(F.btrim(c, F.lit(" \t\r\n")).startswith("{") & (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == mark))
 
 
 def validate_documents(requests: DataFrame) -> tuple[DataFrame, DataFrame]:

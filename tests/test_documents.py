@@ -137,3 +137,11 @@ def test_quantiles_within_rank_error(spark, sf001):
             hi = sum(x <= v for x in vs)
             target = q * n
             assert v in vs and lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_json_object_check_reads_the_whole_text(spark):
+    objects = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"a": {"b": [1, "}"]}}']
+    others = [None, "", "[1]", '"{}"', "1", "null", "{not json", '{"a": 1', '{"a": 1} x', "{} {}", "{}, {}", "{}]", "{'a': 1}"]
+    df = spark.createDataFrame([(t,) for t in objects + others], "t string")
+    passed = df.where(d.is_json_object(F.col("t"))).collect()
+    assert sorted(r.t for r in passed) == sorted(objects)
