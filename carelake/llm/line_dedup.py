@@ -1,8 +1,10 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its runs of five words. Sets are sorted by rarity; two sets of a given
-similarity then share one of their first few members, so only those *prefixes* are joined.
-Sizes and positions rule out most pairs that meet, and the rest are compared in full.
+A line is the set of its runs of five words; a shorter line has one run, all of it. In scripts
+that put no spaces between words, each character counts as a word. Sets are sorted by rarity;
+two sets of a given similarity then share one of their first few members, so only those
+*prefixes* are joined. Sizes and positions rule out most pairs that meet, and the rest are
+compared in full.
 
 Only built-in Spark expressions are used. Rarity comes from a table of counts per hash bucket,
 of fixed size: any order gives right results, a good one keeps common phrases out of prefixes.
@@ -22,20 +24,26 @@ RUN = 5
 #: Buckets in the table of counts.
 BUCKETS = 1 << 14
 _WHITE = " \t\x0b\f\r"
+#: Characters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese, Chinese.
+_UNSPACED = "\\u0E00-\\u0FFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u4DBF\\u4E00-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}"
 
 
 def _with_members(df: DataFrame, line: str) -> DataFrame:
-    """``df`` with ``members`` for ``line``: the hashes of its distinct runs of ``RUN`` words, null if it has fewer words.
+    """``df`` with ``members`` for ``line``: the hashes of its distinct runs of ``RUN`` words.
+
+    A line with fewer words has one member, the hash of them all; a line without words has none.
 
     Each word is hashed once; runs of two, four and five words are hashes of shorter ones. The steps are
     separate projections, so that Spark evaluates each once.
     """
-    white = F.when(F.col(line).rlike("[\\t\\x0B\\f\\r]"), F.regexp_replace(line, "[\\t\\x0B\\f\\r]", " ")).otherwise(F.col(line))
+    spaced = F.regexp_replace(F.regexp_replace(line, "[\\t\\x0B\\f\\r]", " "), f"([{_UNSPACED}])", " $1 ")
+    white = F.when(F.col(line).rlike(f"[\\t\\x0B\\f\\r{_UNSPACED}]"), spaced).otherwise(F.col(line))
     pair = lambda a, b, skip: F.zip_with(a, F.slice(b, skip + 1, F.greatest(F.size(b) - skip, F.lit(0))), lambda x, y: F.xxhash64(x, y))
     df = df.select(*[c for c in df.columns if c != line], F.transform(F.array_remove(F.split(white, " "), ""), lambda w: F.xxhash64(w)).alias("__1"))
     df = df.withColumn("__2", pair("__1", "__1", 1)).withColumn("__4", pair("__2", "__2", 2)).withColumn("__5", pair("__4", "__1", RUN - 1))
     runs = F.array_distinct(F.slice("__5", 1, F.greatest(F.size("__1") - RUN + 1, F.lit(0))))
-    return df.withColumn("members", F.when(F.size("__1") >= RUN, runs)).drop("__1", "__2", "__4", "__5")
+    short = F.when(F.size("__1") > 0, F.array(F.xxhash64("__1"))).otherwise(F.array().cast("array<bigint>"))
+    return df.withColumn("members", F.when(F.size("__1") >= RUN, runs).otherwise(short)).drop("__1", "__2", "__4", "__5")
 
 
 def _least_overlap(a: str, b: str, percent: int) -> Column:
@@ -53,9 +61,9 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, id_column: str = "doc_i
     """The lines with an earlier line that is ``percent`` % similar, as ``(id_column, line_no)``.
 
     Lines are ordered by id and number (from 0), over all documents. The amount of white space
-    between words doesn't matter. Lines of fewer than five words are too common to be copies and
-    are never returned. Rows with a null id or text have no lines. Ids are unique; rows that repeat
-    an id must repeat its text.
+    between words doesn't matter. Lines of fewer than five words are returned if an earlier line
+    has the same words; lines without words never are. Rows with a null id or text have no lines.
+    Ids are unique; rows that repeat an id must repeat its text.
     """
     work = new_run_dir(spark, "lines")
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")

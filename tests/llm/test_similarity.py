@@ -37,8 +37,8 @@ def test_near_duplicates_against_all_pairs(spark, rng):
 def test_repeated_lines_against_all_pairs(spark, rng):
     base = [[f"w{rng.randrange(500)}" for _ in range(n)] for n in (3, 5, 6, 12, 40, 90, 90)]
     docs = [(i, "\n".join(edited(rng, rng.choice(base), rng.choice([0, 0, 1, 2])) for _ in range(rng.randint(0, 5)))) for i in range(100)]
-    docs += [(900, None), (901, ""), (902, " a  b c d e "), (903, "a b c d e")]
-    lines = [((i, k), shingles(line, 5)) for i, t in docs if t is not None for k, line in enumerate(t.split("\n")) if len(line.split()) >= 5]
+    docs += [(900, None), (901, ""), (902, " a  b c d e "), (903, "a b c d e"), (904, "a b\n\nc\n a \tb\nb a"), (905, "a b\n \nd")]
+    lines = [((i, k), shingles(line, 5)) for i, t in docs if t is not None for k, line in enumerate(t.split("\n")) if line.split()]
     want = {key for n, (key, s) in enumerate(lines) if any(100 * len(s & o) >= 80 * len(s | o) for _, o in lines[:n])}
     df = spark.createDataFrame(docs, "doc_id long, text string")
     assert {tuple(r) for r in repeated_lines(spark, df).collect()} == want
@@ -46,3 +46,9 @@ def test_repeated_lines_against_all_pairs(spark, rng):
     for i, t in docs:
         kept = None if t is None else "\n".join(line for k, line in enumerate(t.split("\n")) if (i, k) not in want)
         assert left.get(i, "") == kept if i in left else not kept.split()
+
+
+def test_repeated_lines_in_scripts_without_spaces(spark):
+    docs = [(0, "今天天气很好我们一起去公园散步吧\n你好"), (1, "你好\n今天天气很好我们一起去公园散步吗"), (2, "我喜欢在周末读书和听音乐\nสวัสดีครับ"), (3, "สวัสดีครับ\n好你")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {tuple(r) for r in repeated_lines(spark, df).collect()} == {(1, 0), (1, 1), (3, 0)}
