@@ -1,104 +1,162 @@
 """Finding licence notices by conditional compression.
 
 A passage that repeats a template compresses far better when the compressor already knows the
-template. Each candidate passage is compressed alone and with each template as a raw
-dictionary; the template with the largest reduction wins and is confirmed by comparing words.
+template. Runs of three words that a text shares with a template show where a passage may lie,
+anywhere in a line or over several. Each passage is compressed alone and with each such template
+as a raw dictionary; the template with the largest reduction wins and is confirmed by comparing words.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 
-import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Standard notices and the opening terms of common licences.
+#: Standard notices, and the opening terms of common licences.
 TEMPLATES = {
-    "MIT": """Released under the MIT License. Licensed under the MIT license.
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+    "MIT": [
+        "Released under the MIT License.",
+        "Licensed under the MIT License.",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.""",
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+    ],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0.",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
-    "GPL-3.0": """This work is licensed under the GNU General Public License, version 3.
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
-    "BSD-2-Clause": """Released under the BSD License.
-Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+    ],
+    "GPL-3.0": [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "Licensed under the GNU General Public License, version 3.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    ],
+    "BSD-2-Clause": [
+        "Released under the BSD License.",
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
 Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.""",
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
-    "CC-BY-4.0": """This work is licensed under a Creative Commons Attribution 4.0 International License. Licensed under CC BY 4.0.""",
-    "CC-BY-SA-4.0": """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License. Licensed under CC BY-SA 4.0.""",
-    "CC-BY-NC-4.0": """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License. Licensed under CC BY-NC 4.0.""",
-    "Proprietary": """All rights reserved.""",
+    ],
+    "MPL-2.0": ["""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""],
+    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
+    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."],
+    "CC-BY-NC-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Licensed under CC BY-NC 4.0."],
+    "Proprietary": ["All rights reserved."],
 }
-#: A line without any of these is no candidate.
+#: A passage without any of these is no notice.
 MARKERS = re.compile(r"licen[cs]e|copyright|permission is hereby|redistribut|free software|warrant|all rights reserved|public domain|mozilla", re.IGNORECASE)
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
+#: Words that tell licences apart: a short notice must have its template's, and no others.
+_TELLING = re.compile(r"\d|^(mit|apache|bsd|isc|gnu|lesser|library|affero|mozilla|boost|eclipse|attribution.*|by(-\w+)+|cc0)$")
+#: Templates of fewer words are notices, found whole; of longer ones, a part of ``LEAST`` words is enough.
+NOTICE, LEAST = 30, 8
+
+
+def _words(text: str) -> list[str]:
+    return [w.replace("licence", "license") for w in _WORD.findall(text.lower())]
 
 
 class LicenceMatcher:
-    """Ranks templates for a passage by how much each helps to compress it."""
+    """Finds the passages of a text that repeat a template, and the template that fits each best."""
 
-    def __init__(self, templates: dict[str, str]):
-        self.words = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
+    def __init__(self, templates: dict[str, list[str]]):
+        texts = [(name, text) for name, several in templates.items() for text in several]
+        self.names = [name for name, _ in texts]
+        self.words = [_words(text) for _, text in texts]
+        self._seeds = defaultdict(set)
+        for t, words in enumerate(self.words):
+            for seed in zip(words, words[1:], words[2:]):
+                self._seeds[seed].add(t)
         self._plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self._with = {
-            name: zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-            for name, text in templates.items()
-        }
-
-    def differences(self, words: list[str], name: str) -> list[str]:
-        """How a passage departs from the wording of the template, as ``-word`` and ``+word``."""
-        template = self.words[name]
-        blocks = [b for b in SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks() if b.size]
-        if not blocks:
-            return [f"+{w}" for w in words]
-        out = [f"+{w}" for w in words[: blocks[0].b]]
-        for a, b in zip(blocks, blocks[1:]):
-            out += [f"-{w}" for w in template[a.a + a.size : b.a]] + [f"+{w}" for w in words[a.b + a.size : b.b]]
-        return out + [f"+{w}" for w in words[blocks[-1].b + blocks[-1].size :]]
-
-    def best(self, passage: str, max_changed: float) -> tuple[str, float, list[str]] | None:
-        """The template that fits best, with the reduction and the differing words, or None."""
-        data, words = passage.encode(), _WORD.findall(passage.lower())
-        if not words:
-            return None
-        alone = len(self._plain.compress(data))
-        gains = sorted(((1 - len(c.compress(data)) / alone, name) for name, c in self._with.items()), key=lambda g: (-g[0], g[1]))
-        # Short notices of related licences compress alike, so the wording decides between the leaders.
-        close = [(len(d := self.differences(words, name)), -gain, name, d) for gain, name in gains if gain > 0 and gain >= gains[0][0] - 0.15]
-        if not close:
-            return None
-        changed, gain, name, differing = min(close)
-        return (name, -gain, differing) if changed <= max_changed * len(words) else None
-
-
-def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", templates: dict[str, str] | None = None, max_changed: float = 0.25) -> DataFrame:
+        self._with = [
+            zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+            for _, text in texts
+        ]
+
+    def _alike(self, words: list[str], t: int, max_changed: float) -> Iterator[tuple[int, int, int, list[str]]]:
+        """Passages of ``words`` close to template ``t``: first word, one past the last, score and differing words."""
+        template, todo = self.words[t], [(0, len(words))]
+        while todo:
+            first, past = todo.pop()
+            blocks = [b for b in SequenceMatcher(None, template, words[first:past], autojunk=False).get_matching_blocks() if b.size]
+            # The chain of blocks with the most common words, less those that differ between them.
+            best, score, start = (0, 0, 0), 0, 0
+            for i, b in enumerate(blocks):
+                p = blocks[i - 1]
+                score -= (b.a - p.a - p.size) + (b.b - p.b - p.size) if i else 0
+                if score <= 0:
+                    score, start = 0, i
+                score += b.size
+                best = max(best, (score, -start, i))
+            score, start, end = best[0], -best[1], best[2]
+            if score < 3:
+                continue
+            chain = blocks[start : end + 1]
+            a, b = first + chain[0].b, first + chain[-1].b + chain[-1].size
+            todo += [(x, y) for x, y in ((first, a), (b, past)) if y - x >= 3]
+            differing = []
+            for p, q in zip(chain, chain[1:]):
+                differing += [f"-{w}" for w in template[p.a + p.size : q.a]] + [f"+{w}" for w in words[first + p.b + p.size : first + q.b]]
+            common = sum(c.size for c in chain)
+            if len(template) < NOTICE:
+                missing = template[: chain[0].a] + template[chain[-1].a + chain[-1].size :]
+                fits = common >= (1 - max_changed) * len(template) and not any(_TELLING.search(w) for w in missing + [d[1:] for d in differing])
+            else:
+                fits = common >= LEAST
+            if fits and len(differing) <= max_changed * (b - a):
+                yield a, b, score, differing
+
+    def find(self, text: str, max_changed: float) -> list[tuple[int, str, float, list[str]]]:
+        """The notices in ``text``: where each starts, its licence, the reduction and the differing words."""
+        spans = [m.span() for m in _WORD.finditer(text)]
+        words = [text[a:b].lower().replace("licence", "license") for a, b in spans]
+        near = defaultdict(list)
+        for i, seed in enumerate(zip(words, words[1:], words[2:])):
+            for t in self._seeds.get(seed, ()):
+                gap = 2 if len(self.words[t]) < NOTICE else LEAST
+                if near[t] and i <= near[t][-1][1] + gap:
+                    near[t][-1][1] = i + 3
+                else:
+                    near[t].append([i, i + 3])
+        found = [(score, a + x, a + y, t, d) for t, parts in near.items() for a, b in parts for x, y, score, d in self._alike(words[a:b], t, max_changed)]
+        found = [f for f in found if MARKERS.search(text, spans[f[1]][0], spans[f[2] - 1][1])]
+        out = []
+        while found:
+            _, a, b, *_ = max(found, key=lambda f: (f[0], -f[1], -f[3]))
+            data = text[spans[a][0] : spans[b - 1][1]].encode()
+            alone = len(self._plain.compress(data))
+            rivals = [f for f in found if f[1] < b and a < f[2]]
+            gains = {t: 1 - len(self._with[t].compress(data)) / alone for t in {f[3] for f in rivals}}
+            # Related licences compress alike, so the wording decides between the leaders.
+            close = [f for f in rivals if gains[f[3]] >= max(gains.values()) - 0.15]
+            _, a, b, t, differing = max(close, key=lambda f: (f[0], gains[f[3]], -f[3]))
+            out.append((a, b, self.names[t], gains[t], differing))
+            found = [f for f in found if f[2] <= a or b <= f[1]]
+        return [(spans[a][0], name, gain, differing) for a, _, name, gain, differing in sorted(out)]
+
+
+def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", templates: dict[str, list[str]] | None = None, max_changed: float = 0.25) -> DataFrame:
     """``id_column`` and ``notices`` for every row: the licence notices in its whole text.
 
-    A notice has ``line`` (from 0; the first of neighbouring candidate lines), ``licence``,
-    ``reduction`` (the share by which the template shrinks the compressed passage) and
-    ``differences`` (words missing from or added to the template's wording, at most ``max_changed``
-    of the passage). Null, empty and unmarked texts have none. Other columns are ignored.
+    A notice has ``line`` (from 0; the one it starts in), ``licence``, ``reduction`` (the share by
+    which the template shrinks the compressed passage) and ``differences`` (words missing from or
+    added to the template's wording within the passage, at most ``max_changed`` of it). Null, empty
+    and unmarked texts have none. Other columns are ignored.
     """
     chosen = templates or TEMPLATES
 
     @F.pandas_udf("array<struct<line: int, licence: string, reduction: double, differences: array<string>>>")
-    def scan(text: pd.Series) -> pd.Series:
-        matcher, out = LicenceMatcher(chosen), []
-        for t in text:
-            found = []
-            if t and MARKERS.search(t):
-                lines = t.split("\n")
-                marked = np.array([MARKERS.search(line) is not None for line in lines])
-                for a, b in np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2).tolist():
-                    whole = matcher.best("\n".join(lines[a:b]), max_changed)
-                    parts = [(a, whole)] if whole else [(i, matcher.best(lines[i], max_changed)) for i in range(a, b)]
-                    found += [{"line": i, "licence": m[0], "reduction": m[1], "differences": m[2]} for i, m in parts if m]
-            out.append(found)
-        return pd.Series(out, dtype=object)
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher = LicenceMatcher(chosen)
+        for texts in batches:
+            out = []
+            for t in texts:
+                found = matcher.find(t, max_changed) if t and MARKERS.search(t) else []
+                out.append([{"line": t.count("\n", 0, at), "licence": name, "reduction": gain, "differences": d} for at, name, gain, d in found])
+            yield pd.Series(out, dtype=object)
 
     return docs.select(id_column, scan(text_column).alias("notices"))

@@ -94,6 +94,18 @@ def test_licence_notices(spark):
     assert found == {0: [], 1: [], 2: [], 3: [(1, "MIT")], 4: [(0, "CC-BY-NC-4.0")], 5: []}
 
 
+def test_licence_notices_inside_a_line(spark):
+    texts = [
+        "The tool reads tables. It was written last year by two people. Released under the MIT License. It has no other parts.",
+        "We like it. Licensed under CC BY-SA 4.0. Copy it. Some more words stand here, and then a few others. Licensed under the Apache License, Version 2.0. The end.",
+        "Released under the MIT License. Released under the MIT License.",
+        "The data are licensed under the Harbour License, Version 2.0, and we hold a licence for the boat.",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(n.line, n.licence, n.differences) for n in r.notices] for r in licenses.find_licences(df).collect()}
+    assert found == {0: [(0, "MIT", [])], 1: [(0, "CC-BY-SA-4.0", []), (0, "Apache-2.0", [])], 2: [(0, "MIT", [])] * 2, 3: []}
+
+
 def test_recoding_a_column_gives_ids_and_the_same_text(spark):
     with open(VOCABULARY, encoding="utf-8") as f:
         vocabulary = f.read()
