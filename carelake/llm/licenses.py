@@ -12,41 +12,60 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from pathlib import Path
 
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Standard notices, and the opening terms of common licences.
-TEMPLATES = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.""",
-    ],
+_CC = {"": "", "-SA": "-ShareAlike", "-NC": "-NonCommercial", "-ND": "-NoDerivatives", "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}
+#: Short notices of common licences. The whole wordings are in the folder ``licence_texts``.
+NOTICES = {
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
-Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.""",
     ],
-    "BSD-2-Clause": [
-        "Released under the BSD License.",
-        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
-Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.""",
+    "BSD-2-Clause": ["Released under the BSD License.", "Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
+    "ISC": ["Licensed under the ISC License."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     ],
-    "MPL-2.0": ["""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Licensed under CC BY-NC 4.0."],
+    "CC0-1.0": ["This work is licensed under CC0 1.0.", "This work is dedicated to the public domain under CC0 1.0 Universal."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "Proprietary": ["All rights reserved."],
 }
+for _id, _gnu, _version in (
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+):
+    NOTICES[_id] = [
+        f"This work is licensed under the GNU {_gnu} Public License, version {_version}.",
+        f"Licensed under the GNU {_gnu} Public License, version {_version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_gnu} Public License as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version.",
+    ]
+for _short, _long in _CC.items():
+    NOTICES[f"CC-BY{_short}-4.0"] = [
+        f"This work is licensed under a Creative Commons Attribution{_long} 4.0 International License.",
+        f"Creative Commons Attribution{_long} 4.0 International Public License",
+        f"Licensed under CC BY{_short} 4.0.",
+    ]
+
+
+def licence_templates() -> dict[str, list[str]]:
+    """The short notices and the whole wording of each licence."""
+    whole = {p.stem: p.read_text(encoding="utf-8") for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+    return {name: notices + ([whole[name]] if name in whole else []) for name, notices in NOTICES.items()}
+
+
 #: A passage without any of these is no notice.
 MARKERS = re.compile(r"licen[cs]e|copyright|permission is hereby|redistribut|free software|warrant|all rights reserved|public domain|mozilla", re.IGNORECASE)
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
@@ -67,6 +86,8 @@ class LicenceMatcher:
         texts = [(name, text) for name, several in templates.items() for text in several]
         self.names = [name for name, _ in texts]
         self.words = [_words(text) for _, text in texts]
+        #: Each keeps an index of its template, so a passage costs by its own length.
+        self._matchers = [SequenceMatcher(None, "", words, autojunk=False) for words in self.words]
         self._seeds = defaultdict(set)
         for t, words in enumerate(self.words):
             for seed in zip(words, words[1:], words[2:]):
@@ -79,10 +100,14 @@ class LicenceMatcher:
 
     def _alike(self, words: list[str], t: int, max_changed: float) -> Iterator[tuple[int, int, int, list[str]]]:
         """Passages of ``words`` close to template ``t``: first word, one past the last, score and differing words."""
-        template, todo = self.words[t], [(0, len(words))]
+        template, todo, matcher = self.words[t], [(0, len(words))], self._matchers[t]
+        least = 3 if len(template) < NOTICE else LEAST
         while todo:
             first, past = todo.pop()
-            blocks = [b for b in SequenceMatcher(None, template, words[first:past], autojunk=False).get_matching_blocks() if b.size]
+            if past - first < least:
+                continue
+            matcher.set_seq1(words[first:past])
+            blocks = [b for b in matcher.get_matching_blocks() if b.size]
             # The chain of blocks with the most common words, less those that differ between them.
             best, score, start = (0, 0, 0), 0, 0
             for i, b in enumerate(blocks):
@@ -96,14 +121,14 @@ class LicenceMatcher:
             if score < 3:
                 continue
             chain = blocks[start : end + 1]
-            a, b = first + chain[0].b, first + chain[-1].b + chain[-1].size
-            todo += [(x, y) for x, y in ((first, a), (b, past)) if y - x >= 3]
+            a, b = first + chain[0].a, first + chain[-1].a + chain[-1].size
+            todo += [(first, a), (b, past)]
             differing = []
             for p, q in zip(chain, chain[1:]):
-                differing += [f"-{w}" for w in template[p.a + p.size : q.a]] + [f"+{w}" for w in words[first + p.b + p.size : first + q.b]]
+                differing += [f"-{w}" for w in template[p.b + p.size : q.b]] + [f"+{w}" for w in words[first + p.a + p.size : first + q.a]]
             common = sum(c.size for c in chain)
             if len(template) < NOTICE:
-                missing = template[: chain[0].a] + template[chain[-1].a + chain[-1].size :]
+                missing = template[: chain[0].b] + template[chain[-1].b + chain[-1].size :]
                 fits = common >= (1 - max_changed) * len(template) and not any(_TELLING.search(w) for w in missing + [d[1:] for d in differing])
             else:
                 fits = common >= LEAST
@@ -136,6 +161,8 @@ class LicenceMatcher:
             _, a, b, t, differing = max(close, key=lambda f: (f[0], gains[f[3]], -f[3]))
             out.append((a, b, self.names[t], gains[t], differing))
             found = [f for f in found if f[2] <= a or b <= f[1]]
+        # Rights are also reserved in the heading of a licence, which then tells more.
+        out = [n for n in out if n[2] != "Proprietary" or not any(m[2] != n[2] and m[0] - n[1] < LEAST and n[0] - m[1] < LEAST for m in out)]
         return [(spans[a][0], name, gain, differing) for a, _, name, gain, differing in sorted(out)]
 
 
@@ -147,7 +174,7 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     added to the template's wording within the passage, at most ``max_changed`` of it). Null, empty
     and unmarked texts have none. Other columns are ignored.
     """
-    chosen = templates or TEMPLATES
+    chosen = templates or licence_templates()
 
     @F.pandas_udf("array<struct<line: int, licence: string, reduction: double, differences: array<string>>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -106,6 +106,17 @@ def test_licence_notices_inside_a_line(spark):
     assert found == {0: [(0, "MIT", [])], 1: [(0, "CC-BY-SA-4.0", []), (0, "Apache-2.0", [])], 2: [(0, "MIT", [])] * 2, 3: []}
 
 
+def test_whole_licences_and_their_notices_on_one_line():
+    templates = licenses.licence_templates()
+    matcher = licenses.LicenceMatcher(templates)
+    for name, texts in templates.items():
+        for text in texts:
+            line = f"Some words come first. {' '.join(text.split())} And others follow."
+            assert [(n[1], n[3]) for n in matcher.find(line, 0.25)] == [(name, [])]
+    heading = "Copyright 2020 Someone. All rights reserved.\n\n"
+    assert [n[1] for n in matcher.find(heading + templates["BSD-3-Clause"][-1], 0.25)] == ["BSD-3-Clause"]
+
+
 def test_recoding_a_column_gives_ids_and_the_same_text(spark):
     with open(VOCABULARY, encoding="utf-8") as f:
         vocabulary = f.read()
