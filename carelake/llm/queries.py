@@ -11,11 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, decontamination, language, licenses, line_dedup, minhash, quality_rules, substring_dedup, suffix_dedup, toxicity
+from carelake.llm import bpe, decontamination, language, licenses, line_dedup, minhash, quality_rules, sharding, substring_dedup, suffix_dedup, token_alignment, toxicity
+from carelake.llm.tables import stored
+from carelake.session import new_run_dir
 
 #: Documents whose id falls into this class of its checksum are held out from training.
 LANGUAGE_HELD_OUT, TOXICITY_HELD_OUT = (4, 2), (3, 1)
 TOXIC_FROM = 0.7
+SHARDS = 24
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -30,6 +33,12 @@ def vocabulary(spark: SparkSession, path: str | None = None) -> str:
         return f.read()
 
 
+def piece_model(path: str | None = None) -> bytes:
+    """The SentencePiece model at ``path``, or the 32k one in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
 def _held_out(classes: tuple[int, int]) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % classes[0] == classes[1]
 
@@ -112,3 +121,23 @@ def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents").select("doc_id", recode("text").alias("r")).select("doc_id", "r.*")
     tokens = (F.octet_length("ids") / 4).cast("long")
     return docs.select("doc_id", tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def shard_slots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its shard among 24 of nearly equal bytes, and its place in it."""
+    docs = table(spark, base_dir, "documents").select(
+        "doc_id", sharding.text_size("text").alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), sharding.text_key("text").alias("key")
+    )
+    docs = stored(spark, docs, f"{new_run_dir(spark, 'shard-slots')}/sizes")
+    plan = sharding.plan_shards(spark, docs.select("key", "size"), SHARDS)
+    placed = sharding.number_slots(docs.withColumn("shard", plan.shard_of_key(F.col("key"))))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: how its tokens under two vocabularies align, and how usual its pairs of tokens are."""
+    align = token_alignment.aligner(spark, vocabulary(spark), piece_model())
+    docs = table(spark, base_dir, "documents").select("doc_id", align("text").alias("t")).select("doc_id", "t.*")
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    docs = docs.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "pairs", "times")
+    return token_alignment.link_support(spark, docs).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
