@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.bpe import SPLIT, byte_symbols
-from carelake.llm.hashing import chunks
+from carelake.llm.hashing import Runs, chunks, mix
 from carelake.llm.tables import bound_batches, stored
 from carelake.session import new_run_dir
 
 SPACE = "▁"
-#: Windows and words that a worker remembers, and the most tokens or characters of each.
-REMEMBERED, REMEMBERED_LENGTH = 400_000, 32
+#: Windows that a worker remembers, and the most tokens of each; bytes of texts aligned together.
+REMEMBERED, REMEMBERED_LENGTH, TOGETHER = 150_000, 32, 1 << 21
 #: The most frequent id pairs, whose counts go to every task. The other pairs are joined.
 SHARED_PAIRS = 1 << 18
 #: From this many links on, the ids of a group are counted before they are paired.
@@ -60,39 +60,18 @@ class ByteVocabulary:
         return out
 
 
-class PieceVocabulary(dict):
-    """A vocabulary of pieces that starts each text with a space. As a mapping: a word to its packed ids.
-
-    No piece holds a space behind other characters, so words can be encoded one by one.
-    """
-
-    _WORD = re.compile(" +[^ ]*")
+class PieceVocabulary:
+    """A SentencePiece vocabulary with byte fallback, which starts each text with a space."""
 
     def __init__(self, model: bytes):
-        super().__init__()
         self._coder = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self._coder.id_to_piece(i) for i in range(self._coder.get_piece_size())]
-        if any(SPACE in p.lstrip(SPACE) for p in pieces):
-            raise ValueError("the vocabulary has pieces that reach over the end of a word")
         self.bytes_of = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace(SPACE, " ").encode() for p in pieces]
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode words that are not remembered, all at once."""
-        if len(self) + len(words) > REMEMBERED:
-            self.clear()
-        new = [w for w in words if w not in self]
-        # The coder adds one space itself, but not to an empty text.
-        for word, ids in zip(new, self._coder.encode([w[1:] for w in new], num_threads=1), strict=True):
-            self[word] = array("I", ids or [self._coder.piece_to_id(SPACE)]).tobytes()
-
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; none if they do not spell a space and the text."""
-        out, words = [], [self._WORD.findall(" " + t) for t in texts]
-        self._learn({w for of_text in words for w in of_text})
-        for text, of_text in zip(texts, words, strict=True):
-            ids = np.frombuffer(b"".join(map(self.__getitem__, of_text)), np.uint32)
-            out.append(ids if text and _spell(self.bytes_of, ids.tolist()) == b" " + text.encode() else _NONE)
-        return out
+        encoded = zip(texts, self._coder.encode(texts, num_threads=1), strict=True)
+        return [np.array(ids, np.uint32) if text and _spell(self.bytes_of, ids) == b" " + text.encode() else _NONE for text, ids in encoded]
 
 
 def _ranges(first: np.ndarray, past: np.ndarray) -> np.ndarray:
@@ -138,20 +117,26 @@ class Aligner:
 
     def _windows(self, a: _Side, b: _Side) -> np.ndarray:
         """The number of each window; those not remembered are aligned, all at once."""
-        left, right, numbers, new, known = a.ids.tobytes(), b.ids.tobytes(), [], [], self._known
-        at_a, at_b, fresh = (4 * a.window).tolist(), (4 * b.window).tolist(), len(self._groups)
-        for i, past_i, j, past_j in zip(at_a, at_a[1:], at_b, at_b[1:], strict=False):
+        # A window that recurs in these texts is looked up once.
+        hashes = [Runs(mix(s.ids + np.uint64(1))).hash(s.window[:-1], s.window[1:]) for s in (a, b)]
+        _, first, which = np.unique(mix(hashes[0]) + hashes[1], return_index=True, return_inverse=True)
+        order = np.argsort(first)
+        left, right, numbers, new, known, fresh = a.ids.tobytes(), b.ids.tobytes(), [], [], self._known, len(self._groups)
+        edges = [(4 * s.window[first[order] + n]).tolist() for s in (a, b) for n in (0, 1)]
+        for window, i, past_i, j, past_j in zip(first[order].tolist(), *edges, strict=True):
             key = left[i:past_i], right[j:past_j]
             n = known.get(key)
             if n is None:
                 n = fresh + len(new)
-                new.append(len(numbers))
+                new.append(window)
                 if past_i - i + past_j - j <= 8 * REMEMBERED_LENGTH:
                     known[key] = n
             numbers.append(n)
         if new:
             self._align(a, b, np.array(new))
-        return np.array(numbers)
+        out = np.empty(len(order), np.int64)
+        out[order] = numbers
+        return out[which]
 
     def _align(self, a: _Side, b: _Side, windows: np.ndarray) -> None:
         """Cut the windows where tokens of both sides end, and note the groups and id pairs of each."""
@@ -243,7 +228,7 @@ def aligner(spark: SparkSession, byte_vocabulary: str, piece_model: bytes):
     @F.pandas_udf("n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>")
     def align(text: pd.Series) -> pd.DataFrame:
         work, texts, rows = _aligner(*shared.value), [t or "" for t in text], []
-        for first, past in chunks(texts):
+        for first, past in chunks(texts, TOGETHER):
             rows += work.align(texts[first:past])
         return pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
 
