@@ -12,15 +12,15 @@ BATCH_BYTES = 8 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Keep the session's Arrow batches at ``BATCH_BYTES`` or less.
+def bound_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:
+    """Keep the session's Arrow batches at ``most`` bytes or less.
 
     Batches otherwise hold thousands of texts, of which a worker needs several copies at a time.
     A smaller limit that the session already has stays.
     """
     limit = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
-    if not 0 < limit <= BATCH_BYTES:
-        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    if not 0 < limit <= most:
+        spark.conf.set(_BATCH_SETTING, str(most))
 
 
 def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -27,7 +27,7 @@ from carelake.session import new_run_dir
 
 SPACE = "▁"
 #: Windows that a worker remembers, and the most tokens of each; bytes of texts aligned together.
-REMEMBERED, REMEMBERED_LENGTH, TOGETHER = 150_000, 32, 1 << 21
+REMEMBERED, REMEMBERED_LENGTH, TOGETHER = 100_000, 32, 1 << 20
 #: The most frequent id pairs, whose counts go to every task. The other pairs are joined.
 SHARED_PAIRS = 1 << 18
 #: From this many links on, the ids of a group are counted before they are paired.
@@ -222,7 +222,7 @@ def aligner(spark: SparkSession, byte_vocabulary: str, piece_model: bytes):
     ``pairs`` are the distinct linked ids, A's in the upper 32 bits, and ``times`` their links.
     A text that is null or empty, or that either side does not spell exactly, has no tokens.
     """
-    bound_batches(spark)
+    bound_batches(spark, 2 * TOGETHER)  # the groups as text take several times the text
     shared = spark.sparkContext.broadcast((byte_vocabulary, piece_model))
 
     @F.pandas_udf("n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>")
