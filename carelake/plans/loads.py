@@ -8,7 +8,7 @@ from carelake.operators import employees as ops
 from carelake.schemas import LATEST_HIRE
 from carelake.session import new_run_dir
 from carelake.sources import sinks
-from carelake.sources.landing import department_rows, employee_rows
+from carelake.sources.landing import department_rows, employee_rows, read_text_files
 from carelake.sources.tables import read_table
 
 STAGING = (
@@ -17,14 +17,13 @@ STAGING = (
 )
 
 
-def stage_employees(spark: SparkSession, lines: DataFrame, table: str, location: str) -> DataFrame:
-    """Replace the staging table with the typed employee rows of the landed files."""
-    return sinks.replace_table(spark, employee_rows(lines), table, STAGING, location)
-
+def load_employee_files(spark: SparkSession, folder: str, table: str, location: str) -> DataFrame:
+    """Replace the staging table with the rows of the employee CSV files below ``folder``.
 
-def csv_load_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "csv_load_inferred")
-    return stage_employees(spark, read_table(spark, base_dir, "landing_lines"), "staging_" + run.rsplit("/", 1)[-1], run)
+    Each file starts with a header. A field that is empty or does not convert is NULL.
+    """
+    lines = read_text_files(spark, folder, f"{new_run_dir(spark, 'employee-files')}/lines")
+    return sinks.replace_table(spark, employee_rows(lines), table, STAGING, location)
 
 
 def insert_select(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -87,6 +87,7 @@ STUDENT_FIELDS = [
     "Dalc", "Walc", "health", "absences", "passed",
 ]
 STUDENT_INT_FIELDS = ["age", "studytime", "failures"]
+STUDENTS = ", ".join(f"{name} {'BIGINT' if name in STUDENT_INT_FIELDS else 'STRING'}" for name in STUDENT_FIELDS)
 
 TABLES = {
     "gap_patients": GAP_PATIENTS,

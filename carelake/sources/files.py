@@ -1,4 +1,4 @@
-"""File loaders and converters: CSV with a header, JSON lines, JSON arrays, back-to-back JSON objects."""
+"""File loaders and converters: JSON lines, JSON arrays, back-to-back JSON objects."""
 
 from __future__ import annotations
 
@@ -11,22 +11,6 @@ from carelake.sources.sinks import to_json_record, write_json_lines
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX"
 
 
-def read_csv_with_header(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read CSV files with a header line under a declared schema.
-
-    Each file's header is skipped; an unconvertible field becomes NULL.
-    ``source_file`` is the file each row came from.
-    """
-    return (
-        spark.read.schema(ddl)
-        .option("header", "true")
-        .option("mode", "PERMISSIVE")
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-        .withColumn("source_file", F.col("_metadata.file_path"))
-    )
-
-
 def read_json_lines(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read newline-delimited JSON under a declared schema; a malformed line fails the read."""
     return (

@@ -32,15 +32,14 @@ def create_table(spark: SparkSession, table: str, ddl: str, location: str | None
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({ddl}) USING parquet{loc}")
 
 
-def replace_table(spark: SparkSession, df: DataFrame, table: str, ddl: str, location: str | None = None) -> DataFrame:
+def replace_table(spark: SparkSession, df: DataFrame, table: str, ddl: str, location: str) -> DataFrame:
     """Create ``table`` if missing, then replace all of its rows with ``df``.
 
-    Rows are cast to the declared schema by name; repeated rows are kept.
+    Rows are cast to the declared schema by name; repeated rows are kept. They are written to a new
+    folder under ``location`` before the table is pointed at it, so a failed write leaves the old rows.
     """
     create_table(spark, table, ddl, location)
-    conform(df, ddl).write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return publish_snapshot(spark, conform(df, ddl), table, location)
 
 
 def append_by_columns(spark: SparkSession, df: DataFrame, table: str, columns: list[str]) -> None:
