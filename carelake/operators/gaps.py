@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions import normalize_code, path_segment, sorted_distinct_join
+from carelake.functions import false_if_null, normalize_code, path_segment
 from carelake.operators.ranking import first_per_key
 
 # Default source lists (lower-case source labels) and the action reasons of each decision category.
@@ -178,72 +178,67 @@ def _gap_keys(gaps: DataFrame) -> DataFrame:
     return gaps.select(path_segment("path", 3).alias("hcc_key")).distinct()
 
 
-def gap_evidence(gaps: DataFrame, dx: DataFrame, latest: DataFrame, rules: Rules = RULES_V2) -> DataFrame:
-    """Per gap key: selected and matched code counts, source counts and bucket flags.
-
-    Selected codes are reduced to distinct ``(hcc_key, code)`` pairs and
-    joined to dx rows on both columns, so a dx row meets at most one
-    selected code: no dx-times-codes product is formed. A source decides
-    its bucket, so every source measure comes from one row per
-    ``(hcc_key, source)`` (whether any of its codes matched), aggregated
-    map-side; selected and matched codes are counted together, a code
-    matching when some dx row carries it. No distinct-count expansion of
-    the dx rows is needed.
+NO_DX_LABEL = "No-Code (No-Source)"
+_MATCHES, _ANY = ([f"{b.lower()}_{kind}" for b in BUCKETS_V2] for kind in ("match", "any"))
+EVIDENCE_COLUMNS = ["total", "matched", "sources", "dx_source_count", *_MATCHES, *_ANY]
+
+
+def _dx_per_gap(dx: DataFrame, rules: Rules = RULES_V2) -> DataFrame:
+    """Per gap key, its distinct dx ``entries``: raw code and source, normalised code and source bucket.
+
+    Repeated rows shrink before the shuffle. What is left of a gap is bounded by the different codes and
+    source labels in use, not by its number of rows.
     """
-    selected = (
-        explode_selected_codes(latest)
-        .where(F.col("selected_code").isNotNull())
-        .select("hcc_key", F.col("selected_code").alias("normalized_code"))
-        .distinct()
-    )
-    dx_codes = dx.select(
-        path_segment("path", 3).alias("hcc_key"), normalize_code("icdCode").alias("normalized_code"), "source"
-    ).where(F.col("hcc_key").isNotNull())
-    found = dx_codes.select("hcc_key", "normalized_code").distinct().withColumn("_found", F.lit(True))
-    codes = (
-        selected.join(found, ["hcc_key", "normalized_code"], "left")
-        .groupBy("hcc_key")
-        .agg(F.count("*").alias("total"), F.count_if(F.col("_found").isNotNull()).alias("matched"))
-    )
-    per_source = (
-        dx_codes.join(selected.withColumn("_hit", F.lit(True)), ["hcc_key", "normalized_code"], "left")
-        .groupBy("hcc_key", "source")
-        .agg(F.max(F.coalesce("_hit", F.lit(False))).alias("_hit"))
-        .withColumn("bucket", rules.bucket(F.col("source")))
-    )
-    hit, named = F.col("_hit"), F.col("source").isNotNull()
-    flags = []
-    for b in BUCKETS_V2:
-        flags.append(F.max(F.when(hit & (F.col("bucket") == b), 1).otherwise(0)).cast("bigint").alias(f"{b.lower()}_match"))
-    for b in BUCKETS_V2:
-        flags.append(F.max(F.when(F.col("bucket") == b, 1).otherwise(0)).cast("bigint").alias(f"{b.lower()}_any"))
-    per_gap = per_source.groupBy("hcc_key").agg(
-        F.count_if(hit & named).alias("sources"),
-        F.count_if(named).alias("dx_source_count"),
-        *flags,
-    )
-    measures = ["total", "matched", "sources", "dx_source_count"] + [
-        f"{b.lower()}_{kind}" for kind in ("match", "any") for b in BUCKETS_V2
-    ]
-    out = _gap_keys(gaps).join(codes, "hcc_key", "left").join(per_gap, "hcc_key", "left")
-    return out.select("hcc_key", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in measures])
+    keyed = dx.select(path_segment("path", 3).alias("hcc_key"), F.struct("icdCode", "source", normalize_code("icdCode").alias("code"), rules.bucket(F.col("source")).alias("bucket")).alias("entry"))
+    return keyed.where(F.col("hcc_key").isNotNull()).groupBy("hcc_key").agg(F.collect_set("entry").alias("entries"))
 
 
-NO_DX_LABEL = "No-Code (No-Source)"
+def _verification(entries: str) -> Column:
+    """Sorted distinct ``code (source)`` labels joined with ``' | '``."""
+    def label(e: Column) -> Column:
+        return F.concat(F.coalesce(e["icdCode"], F.lit("No-Code")), F.lit(" ("), F.coalesce(e["source"], F.lit("No-Source")), F.lit(")"))
+
+    return F.coalesce(F.array_join(F.array_sort(F.array_distinct(F.transform(entries, label))), " | "), F.lit(NO_DX_LABEL))
+
+
+def _distinct_sources(entries: Column) -> Column:
+    return F.size(F.array_distinct(F.filter(F.transform(entries, lambda e: e["source"]), lambda s: s.isNotNull())))
+
+
+def gap_facts(gaps: DataFrame, dx: DataFrame, latest: DataFrame, rules: Rules = RULES_V2) -> DataFrame:
+    """Per gap key: the measures of ``gap_evidence`` and the text of ``dx_verification``, from one pass over the dx rows.
+
+    A gap's dx entries and the codes that providers selected for it meet as two small arrays, so no
+    dx-times-codes product is formed.
+    """
+    selected = explode_selected_codes(latest).where(F.col("selected_code").isNotNull())
+    selected = selected.groupBy("hcc_key").agg(F.collect_set("selected_code").alias("codes"))
+    both = _gap_keys(gaps).join(selected, "hcc_key", "left").join(_dx_per_gap(dx, rules), "hcc_key", "left")
+    codes = F.coalesce("codes", F.array().cast("array<string>"))
+    both = both.select("hcc_key", codes.alias("codes"), "entries", _verification("entries").alias("dx_source_verification"))
+    both = both.withColumn("hits", F.filter("entries", lambda e: false_if_null(F.array_contains("codes", e["code"]))))
+
+    def flag(entries: str, bucket: str) -> Column:
+        return F.exists(entries, lambda e: e["bucket"] == bucket)
+
+    measures = {
+        "total": F.size("codes"), "matched": F.size(F.array_distinct(F.transform("hits", lambda e: e["code"]))),
+        "sources": _distinct_sources(F.col("hits")), "dx_source_count": _distinct_sources(F.col("entries")),
+        **{c: flag("hits", b) for c, b in zip(_MATCHES, BUCKETS_V2, strict=True)}, **{c: flag("entries", b) for c, b in zip(_ANY, BUCKETS_V2, strict=True)},
+    }
+    has_dx = F.col("entries").isNotNull()
+    counted = [F.when(has_dx | F.lit(c == "total"), m.cast("bigint")).otherwise(0) for c, m in measures.items()]
+    return both.select("hcc_key", *(F.coalesce(m, F.lit(0)).cast("bigint").alias(c) for c, m in zip(measures, counted, strict=True)), "dx_source_verification")
+
+
+def gap_evidence(gaps: DataFrame, dx: DataFrame, latest: DataFrame, rules: Rules = RULES_V2) -> DataFrame:
+    """Per gap key: selected and matched code counts, source counts and bucket flags."""
+    return gap_facts(gaps, dx, latest, rules).select("hcc_key", *EVIDENCE_COLUMNS)
 
 
 def dx_verification(gaps: DataFrame, dx: DataFrame) -> DataFrame:
     """Per gap key: sorted distinct ``code (source)`` labels joined with ``' | '``."""
-    labels = dx.select(
-        path_segment("path", 3).alias("hcc_key"),
-        F.concat(
-            F.coalesce("icdCode", F.lit("No-Code")), F.lit(" ("), F.coalesce("source", F.lit("No-Source")), F.lit(")")
-        ).alias("label"),
-    ).where(F.col("hcc_key").isNotNull())
-    per_gap = labels.groupBy("hcc_key").agg(F.array_join(F.array_sort(F.collect_set("label")), " | ").alias("v"))
-    return _gap_keys(gaps).join(per_gap, "hcc_key", "left").select(
-        "hcc_key", F.coalesce("v", F.lit(NO_DX_LABEL)).alias("dx_source_verification")
-    )
+    return _gap_keys(gaps).join(_dx_per_gap(dx), "hcc_key", "left").select("hcc_key", _verification("entries").alias("dx_source_verification"))
 
 
 def provider_attribution(member_provider: DataFrame) -> DataFrame:
@@ -287,16 +282,18 @@ def _with_gap_keys(gaps: DataFrame) -> DataFrame:
     return gaps.withColumns({"patient_key": path_segment("path", 1), "hcc_key": path_segment("path", 3)})
 
 
-def _join_year_dims(df: DataFrame, member_year: DataFrame, provider_dim: DataFrame) -> DataFrame:
-    """Left-join TIN and market on member and year of service, comparing years as text."""
-    pd_ = provider_dim.select(
-        F.col("memberId").alias("_pd_member"), F.col("attributedYear").cast("string").alias("_pd_year"), "TIN"
-    )
-    my = member_year.select(
-        F.col("memberId").alias("_my_member"), F.col("paymentYear").cast("string").alias("_my_year"), "market"
-    )
-    df = df.join(pd_, (F.col("memberId") == F.col("_pd_member")) & (F.col("yos") == F.col("_pd_year")), "left")
-    return df.join(my, (F.col("memberId") == F.col("_my_member")) & (F.col("yos") == F.col("_my_year")), "left")
+def _join_year_dims(df: DataFrame, member_year: DataFrame, provider_dim: DataFrame, row_key: str) -> DataFrame:
+    """Left-join TIN and market on member and year of service, comparing years as text.
+
+    Rows without a member match nothing. They get a key of their own, by a hash of ``row_key``, so
+    that they do not all meet in one task.
+    """
+    no_member = F.concat(F.lit("\0"), F.xxhash64(row_key).cast("string"))
+    keys = ["_member", "_year"]
+    df = df.withColumns({"_member": F.coalesce("memberId", no_member), "_year": F.col("yos")})
+    tins = provider_dim.select(F.col("memberId").alias("_member"), F.col("attributedYear").cast("string").alias("_year"), "TIN")
+    markets = member_year.select(F.col("memberId").alias("_member"), F.col("paymentYear").cast("string").alias("_year"), "market")
+    return df.join(tins, keys, "left").join(markets, keys, "left").drop(*keys)
 
 
 def member_year_enrich(
@@ -304,7 +301,7 @@ def member_year_enrich(
 ) -> DataFrame:
     g = _with_gap_keys(gaps).select("path", "patient_key", "yos")
     g = g.join(kept_patients.select("patient_key", "memberId"), "patient_key", "left")
-    g = _join_year_dims(g, member_year, provider_dim)
+    g = _join_year_dims(g, member_year, provider_dim, "path")
     return g.select("path", "memberId", "yos", "market", "TIN")
 
 
@@ -359,11 +356,24 @@ def _attribute_v2(c) -> Column:
     )
 
 
-def gap_source(gaps: DataFrame, latest: DataFrame, evidence: DataFrame, version: int) -> DataFrame:
-    """Attribute every gap row (fanned out by feedback sharing its key) to a source bucket."""
+def gap_source(gaps: DataFrame, latest: DataFrame, evidence: DataFrame, version: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Attribute every gap row (fanned out by feedback sharing its key) to a source bucket; ``keep`` columns of ``evidence`` come along."""
     df = _gaps_with_feedback(gaps, latest, evidence)
     rule = _attribute_v1 if version == 1 else _attribute_v2
-    return df.select("hcc_path", "feedback_path", "hcc_key", rule(F.col).alias("hcc_calculated_source"))
+    return df.select("hcc_path", "feedback_path", "hcc_key", rule(F.col).alias("hcc_calculated_source"), *keep)
+
+
+def gap_source_drift(gaps: DataFrame, latest: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Per gap and latest feedback: the sources under both rule versions, and how many gaps share that pair or changed at all."""
+    df = _gaps_with_feedback(gaps, latest, evidence)
+    pair = ["source_v1", "source_v2"]
+    df = df.select("hcc_path", "feedback_path", _attribute_v1(F.col).alias("source_v1"), _attribute_v2(F.col).alias("source_v2")).distinct()
+    df = df.withColumn("changed", F.col("source_v1") != F.col("source_v2"))
+    per_gap = df.select("hcc_path", *pair).distinct()
+    pairs = per_gap.groupBy(*pair).agg(F.count("*").alias("pair_gaps"))
+    changed = per_gap.where("source_v1 != source_v2").agg(F.count_distinct("hcc_path").alias("changed_gaps"))
+    # At most one row per pair of labels, and one row in all.
+    return df.join(F.broadcast(pairs), pair).join(F.broadcast(changed)).select("hcc_path", "feedback_path", *pair, "changed", "pair_gaps", "changed_gaps")
 
 
 GAP_RECORD_COLUMNS = [
@@ -388,17 +398,15 @@ class GapInputs:
 def gap_records(t: GapInputs, version: int, excluded: Sequence[str] = DEFAULT_EXCLUDED) -> DataFrame:
     """The wide gap record: patient, latest feedback, attribution, verification, TIN and market.
 
-    Each gap row left-joins, in turn, kept patients on patient key, latest
-    feedback on gap key alone, the attribution and verification on gap key,
-    and TIN and market on member and year of service. Every match multiplies
+    Each gap row left-joins, in turn, kept patients on patient key, TIN and
+    market on member and year of service, latest feedback on gap key alone,
+    and the attribution and verification on gap key. Every match multiplies
     rows; misses leave NULLs.
     """
     latest = latest_feedback(t.feedback)
-    evidence = gap_evidence(t.gaps, t.dx, latest)
-    attribution = gap_source(t.gaps, latest, evidence, version).select(
-        "hcc_key", F.col("hcc_calculated_source").alias("hcc_level_source")
-    )
-    verification = dx_verification(t.gaps, t.dx)
+    facts = gap_facts(t.gaps, t.dx, latest)
+    attribution = gap_source(t.gaps, latest, facts, version, keep=["dx_source_verification"]).withColumnRenamed("hcc_calculated_source", "hcc_level_source")
+    attribution = attribution.drop("hcc_path", "feedback_path")
     provider_dim = provider_dim_distinct(provider_attribution(t.member_provider), t.providers)
     kept = exclude_keys(t.patients, excluded)
 
@@ -411,11 +419,6 @@ def gap_records(t: GapInputs, version: int, excluded: Sequence[str] = DEFAULT_EX
         "userNpi", F.col("gapType").alias("feedbackGapType"), F.col("source").alias("feedbackSource"),
         F.col(f"decision_category_v{version}").alias("decision_category"),
     )
-    df = (
-        g.join(kept, "patient_key", "left")
-        .join(fb, "hcc_key", "left")
-        .join(attribution, "hcc_key", "left")
-        .join(verification, "hcc_key", "left")
-    )
-    df = _join_year_dims(df, t.member_year, provider_dim)
+    g = _join_year_dims(g.join(kept, "patient_key", "left"), t.member_year, provider_dim, "hccPath")
+    df = g.join(fb, "hcc_key", "left").join(attribution, "hcc_key", "left")
     return df.withColumn("source_bucket", F.col("hcc_level_source")).select(*GAP_RECORD_COLUMNS)

@@ -17,6 +17,8 @@ GAP_FEEDBACK = (
     "userFirstName STRING, userLastName STRING, userNpi STRING"
 )
 
+GAP_STATUS_LOG = "path STRING, gapStatus STRING, changedAt TIMESTAMP"
+
 PROVIDERS = "providerNPI STRING, TIN STRING, ProviderGroupName STRING, providerName STRING, Tier STRING"
 
 MEMBER_PROVIDER = "memberId STRING, providerNPI STRING, effectiveDate STRING, endDate STRING"
@@ -94,6 +96,7 @@ TABLES = {
     "hcc_gaps": HCC_GAPS,
     "dx_codes": DX_CODES,
     "gap_feedback": GAP_FEEDBACK,
+    "gap_status_log": GAP_STATUS_LOG,
     "providers": PROVIDERS,
     "member_provider": MEMBER_PROVIDER,
     "member_year": MEMBER_YEAR,
