@@ -22,7 +22,7 @@ and never forms a Cartesian product for the member-blocked matchers.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,6 +62,8 @@ FUZZY_RULES = MatchRules(
         (0.6, STATE_VERIFIED, False),
     ),
 )
+# Any-member matching in which claims within a week of the encounter outrank undated ones.
+FUZZY_WINDOW_RULES = replace(FUZZY_RULES, threshold=7)
 
 
 def first_npi(c: Column | str = "renderingProviderNpi") -> Column:
@@ -157,11 +159,14 @@ def candidate_pairs(
     encounters: DataFrame,
     collapsed: DataFrame,
     block: Sequence[str],
+    undated_by: Sequence[str],
 ) -> DataFrame:
     """Encounter rows paired with collapsed claims on candidate days, plus undated claims of the same block.
 
     ``encounters`` carries the block columns and ``dos``; ``collapsed`` the
     block columns and ``claim_date``. Undated claims join on the block keys.
+    They differ for an encounter only by their score, so one per ``undated_by``
+    (the block keys, and the name that is scored) is enough.
     """
     if not block:
         raise ValueError("candidate_pairs needs block keys")
@@ -176,7 +181,8 @@ def candidate_pairs(
         .drop("prev_day", "next_day")
     )
     on_dated = e.join(dated, [*block, "claim_date"], "inner")
-    undated = collapsed.where(F.col("claim_date").isNull()).drop("claim_date")
+    others = [c for c in collapsed.columns if c not in {*undated_by, "claim_date", "Id", "lastUpdatedAt"}]
+    undated = _collapse(collapsed.where(F.col("claim_date").isNull()), undated_by, carry=others)
     enc = encounters.withColumn("claim_date", F.lit(None).cast("date"))
     on_undated = enc.join(undated, list(block), "inner")
     return on_dated.unionByName(on_undated.select(*on_dated.columns))
@@ -197,7 +203,7 @@ def _rank_and_pick(pairs: DataFrame, rules: MatchRules, name_col: str, state_col
         F.col("lastUpdatedAt").desc_nulls_last(),
     ]
     if name_tiebreak:
-        order.append(F.col(name_col).asc_nulls_first())
+        order += [F.col(name_col).asc_nulls_first(), F.col("claim_date").asc()]
     best = first_per_key(scored, ["encounter_id"], order)
     return best.withColumn("review_required", F.col("match_status") != PERFECT)
 
@@ -223,7 +229,7 @@ def claims_tiered_match(encounters: DataFrame, claims: DataFrame, rules: MatchRu
     enc = _dated_encounters(encounters, require_member=True)
     c = _claim_rows(claims).where(F.col("memberId").isNotNull())
     collapsed = _collapse(c, ["memberId", "claim_date", "npi1", "renderingProviderName"], carry=["memberState"])
-    pairs = candidate_pairs(enc, collapsed, ["memberId"])
+    pairs = candidate_pairs(enc, collapsed, ["memberId"], ["memberId", "renderingProviderName"])
     best = _rank_and_pick(pairs, rules, "renderingProviderName", "memberState", name_tiebreak=False)
     return best.select(
         "encounter_id", "Id", F.col("claim_date").alias("claimDos"), F.col("npi1").alias("claimProviderNPI"),
@@ -256,7 +262,7 @@ def claims_fuzzy_match(
     enc = _dated_encounters(encounters, require_member=True)
     c = _claim_rows(claims).where(F.col("memberId").isNotNull())
     collapsed = _collapse(c, ["memberId", "claim_date", "npi1"])
-    pairs = _with_names(candidate_pairs(enc, collapsed, ["memberId"]), names)
+    pairs = _with_names(candidate_pairs(enc, collapsed, ["memberId"], ["memberId"]), names)
     best = _rank_and_pick(pairs, rules, "name", None, name_tiebreak=True)
     return best.select(
         "encounter_id", "Id", F.col("claim_date").alias("claimDos"), F.col("name").alias("providerName"),
@@ -276,21 +282,56 @@ def _best_named(pairs: DataFrame, keys: Sequence[str], fold_case: bool) -> DataF
     return first_per_key(scored, list(keys), order).drop("_score")
 
 
-def best_by_name(queries: DataFrame, pool: DataFrame, keys: Sequence[str], fold_case: bool, near: int = 2) -> DataFrame:
+#: Length of the letter sequences that names are found by.
+GRAM = 3
+
+
+def _grams(df: DataFrame, name: str, fold_case: bool) -> DataFrame:
+    """``df`` once for each letter sequence of ``name``, as ``_gram``; shorter names have none."""
+    text = F.lower(name) if fold_case else F.col(name)
+    places = F.when(F.length(text) >= GRAM, F.sequence(F.lit(1), F.length(text) - (GRAM - 1)))
+    return df.withColumn("_gram", F.explode(F.transform(places, lambda i: F.substring(text, i, F.lit(GRAM)))))
+
+
+def _named_alike(q_named: DataFrame, named: DataFrame, keys: list[str], fold_case: bool) -> tuple[DataFrame, DataFrame]:
+    """Pairs of query and pool names that can hold the best score, and a lower bound of that score for each query.
+
+    The pool names that share one of a query's two rarest letter sequences give the bound, ``_floor``. It
+    limits the edits that a better name can be away to ``_edits``. Each edit breaks up to ``GRAM``
+    sequences, so such a name shares one of any ``GRAM * _edits + 1`` of them; the rarest are looked
+    up. ``_indexed`` is false for queries too short for that, or without a bound; they have no pairs.
+    """
+    per_query = [*keys, "provider_name"]
+    index = _grams(named.select(*keys, "name").distinct(), "name", fold_case).distinct()
+    common = index.groupBy(*keys, "_gram").agg(F.count("*").alias("_names"))
+    grams = _grams(q_named, "provider_name", fold_case).join(common, [*keys, "_gram"], "left")
+    by_rarity = Window.partitionBy(*per_query).orderBy(F.coalesce("_names", F.lit(0)), "_gram")
+    grams = grams.withColumns({"_rank": F.row_number().over(by_rarity), "_unknown": F.count_if(F.col("_names").isNull()).over(Window.partitionBy(*per_query))})
+    score = F.max(name_score(F.col("name"), F.col("provider_name"), fold_case))
+    rarest = grams.where(F.col("_names").isNotNull() & (F.col("_rank") <= F.col("_unknown") + 2))
+    floor = rarest.join(index, [*keys, "_gram"]).groupBy(*per_query).agg(score.alias("_floor"))
+    limits = q_named.join(floor, per_query, "left")
+    # A pool name has at most _lb / _floor letters, and at most (1 - _floor) of them are edits.
+    limits = limits.withColumn("_edits", F.when(F.col("_floor") > 0, F.floor((1 - F.col("_floor")) / F.col("_floor") * F.col("_lb") + 1e-6)))
+    limits = limits.withColumn("_indexed", false_if_null(GRAM * F.col("_edits") + 1 <= F.col("_lb") - (GRAM - 1)))
+    needed = limits.where("_indexed").select(*per_query, "_edits").join(grams, per_query).where(F.col("_rank") <= GRAM * F.col("_edits") + 1)
+    pairs = needed.select(*per_query, "_gram").join(index, [*keys, "_gram"]).select(*per_query, "name").distinct()
+    return pairs, limits
+
+
+def best_by_name(queries: DataFrame, pool: DataFrame, keys: Sequence[str], fold_case: bool) -> DataFrame:
     """For each distinct ``(keys, provider_name)`` of ``queries``, the best ``pool`` row of the same ``keys``.
 
     Best is the highest ``name_score`` of the pool's ``name`` against
     ``provider_name``, then the smallest ``Id``, latest ``lastUpdatedAt`` and
-    smallest name, exactly as if every pool row were scored. It is found
-    without pairing every query with every pool name: an edit distance is at
-    least the difference in length, so a pool name of (folded) length ``la``
-    scores at most ``1 - |la - lb| / max(length(name), 1)``. A first pass
-    scores the names whose length is within ``near`` characters of the
-    query's length ``lb`` (or as near as any pool length comes), which
-    bounds the best score from below; the second pass equi-joins only the
-    name lengths whose bound reaches it. A query left without a scored
-    candidate (a NULL name, or a pool of NULL names) falls back to the
-    pool's first row by ``Id``, version and name.
+    smallest name, exactly as if every pool row were scored. Names are found
+    by the letter sequences they share (see ``_named_alike``). The few names
+    that resemble nothing, or are very short, are compared by length instead:
+    an edit distance is at least the difference in length, so a pool name of
+    (folded) length ``la`` scores at most ``1 - |la - lb| / max(length(name), 1)``,
+    and only lengths that can reach the known bound are joined. A query left
+    without a scored candidate (a NULL name, or a pool of NULL names) falls
+    back to the pool's first row by ``Id``, version and name.
     """
     fold = F.lower if fold_case else (lambda c: c)
     keys = list(keys)
@@ -301,24 +342,15 @@ def best_by_name(queries: DataFrame, pool: DataFrame, keys: Sequence[str], fold_
     )
     cols = [*keys, "provider_name", "name", "Id", "lastUpdatedAt"]
 
+    alike, limits = _named_alike(q_named, named, keys, fold_case)
+    scored = alike.join(named, [*keys, "name"]).select(*cols)
+
     # The distinct (length, folded length) pairs of the pool's names: a set
     # bounded by the longest name, whatever the number of rows.
     lengths = named.select(*keys, "_la", "_len").distinct()
-    gap = F.abs(F.col("_la") - F.col("_lb"))
-    per_query = Window.partitionBy(*keys, "provider_name")
-    close = (
-        _join_on(q_named, lengths.select(*keys, "_la").distinct(), keys)
-        .withColumn("_nearest", F.min(gap).over(per_query))
-        .where(gap <= F.greatest(F.col("_nearest"), F.lit(near)))
-        .select(*keys, "provider_name", "_la")
-    )
-    first = _best_named(close.join(named, [*keys, "_la"], "inner").select(*cols), [*keys, "provider_name"], fold_case)
-    floor = first.select(*keys, "provider_name", name_score(F.col("name"), F.col("provider_name"), fold_case).alias("_floor"))
-
     bound = F.lit(1.0) - F.abs(F.col("_la") - F.col("_lb")) / F.col("_len")
-    with_floor = q_named.join(floor, [*keys, "provider_name"], "left")
-    reach = _join_on(with_floor, lengths, keys).where(F.col("_floor").isNull() | (bound >= F.col("_floor")))
-    scored = reach.select(*keys, "provider_name", "_la", "_len").join(named, [*keys, "_la", "_len"], "inner").select(*cols)
+    reach = _join_on(limits.where("NOT _indexed"), lengths, keys).where(F.col("_floor").isNull() | (bound >= F.col("_floor")))
+    scored = scored.unionByName(reach.select(*keys, "provider_name", "_la", "_len").join(named, [*keys, "_la", "_len"], "inner").select(*cols))
 
     fallback = first_per_key(
         pool.withColumn("_one", F.lit(1)), [*keys, "_one"],
@@ -333,22 +365,23 @@ def _join_on(left: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFram
     return left.join(small, list(keys), "inner") if keys else left.join(F.broadcast(small), how="inner")
 
 
-def _nearest_claim_days(enc_days: DataFrame, claim_days: DataFrame) -> DataFrame:
-    """Per distinct ``dos``: the claim days at the smallest distance (the day itself, or the nearer neighbours)."""
-    days = neighbour_days(enc_days, claim_days, [])
+def _nearest_claim_days(days: DataFrame, claim_days: DataFrame) -> DataFrame:
+    """Per row of ``neighbour_days``: the claim days at the smallest distance (the day itself, or the nearer neighbours)."""
     same = claim_days.select(F.col("claim_date").alias("dos"), F.lit(True).alias("_same"))
+    return days.join(same, "dos", "left").select(
+        "dos", F.when(F.col("_same"), F.array(F.col("dos"))).otherwise(_nearer_neighbours()).alias("_days")
+    )
+
+
+def _nearer_neighbours() -> Column:
+    """Of ``prev_day`` and ``next_day``, the one nearer to ``dos``, or both."""
     before = F.datediff(F.col("dos"), F.col("prev_day"))
     after = F.datediff(F.col("next_day"), F.col("dos"))
-    nearer = F.filter(
-        F.array(
-            F.when(after.isNull() | (before <= after), F.col("prev_day")),
-            F.when(before.isNull() | (after <= before), F.col("next_day")),
-        ),
-        lambda x: x.isNotNull(),
-    )
-    return days.join(same, "dos", "left").select(
-        "dos", F.when(F.col("_same"), F.array(F.col("dos"))).otherwise(nearer).alias("_days")
+    nearer = F.array(
+        F.when(after.isNull() | (before <= after), F.col("prev_day")),
+        F.when(before.isNull() | (after <= before), F.col("next_day")),
     )
+    return F.filter(nearer, lambda x: x.isNotNull())
 
 
 def claims_fuzzy_match_any_member(
@@ -356,22 +389,21 @@ def claims_fuzzy_match_any_member(
 ) -> DataFrame:
     """Best claim among all claims of any member, scored against provider names (case-folded).
 
-    With no date threshold a winner is either perfect (same day, same first
-    NPI) or, failing that, the best-named claim among the undated claims,
-    which sort before every dated one, or, when there are none, among the
-    claims of the nearest claim day. So:
+    A winner is, in this order:
 
-    * perfect candidates are equi-joined on (day, NPI);
-    * the other winners depend on the encounter only through its provider
-      name (and day), so they are found per distinct provider name, or per
-      (day, provider name), and joined back. Claims are collapsed to one row
-      per (day, name) first, since rows equal there tie on all but ``Id``.
+    * perfect (same day, same first NPI), found by an equi-join on both;
+    * the best-named claim of the nearest other day with claims, if that lies
+      within ``rules.threshold`` days;
+    * the best-named undated claim, as these sort before every dated one, or,
+      when there are none, the best-named claim of the nearest day.
 
-    Names are compared through ``best_by_name``, which joins by name
-    length, so no encounter or provider name is paired with every claim.
+    The last two depend on the encounter only through its provider name and
+    day, so they are found per distinct provider name, or per (day, provider
+    name), and joined back. Claims are collapsed to one row per (day, name)
+    first, since rows equal there tie on all but ``Id``. Names are compared
+    through ``best_by_name``, which finds them by the letter sequences they
+    share, so no encounter or provider name is paired with every claim.
     """
-    if rules.threshold != 0:
-        raise ValueError("any-member matching needs a date threshold of 0")
     enc = _dated_encounters(encounters, require_member=False).drop("memberId")
     per_member = _collapse(_claim_rows(claims), ["memberId", "claim_date", "npi1"])
     named = _with_names(per_member, names)
@@ -383,26 +415,32 @@ def claims_fuzzy_match_any_member(
 
     by_name = _collapse(named, ["claim_date", "name"])
     undated = by_name.where(F.col("claim_date").isNull()).drop("claim_date")
-    if undated.limit(1).count() > 0:
-        best = best_by_name(enc, undated, [], rules.fold_case).withColumnRenamed("provider_name", "_pn")
-        others = (
-            enc.join(best, F.col("provider_name").eqNullSafe(F.col("_pn")), "inner")
-            .drop("_pn")
-            .withColumn("claim_date", F.lit(None).cast("date"))
-        )
-    else:
-        dated = by_name.where(F.col("claim_date").isNotNull())
-        nearest = _nearest_claim_days(enc.select("dos").distinct(), dated.select("claim_date").distinct())
-        e_days = enc.join(nearest, "dos", "inner").withColumn("claim_date", F.explode("_days")).drop("_days")
+    dated = by_name.where(F.col("claim_date").isNotNull())
+    claim_days = dated.select("claim_date").distinct()
+    days = neighbour_days(enc.select("dos").distinct(), claim_days, [])
+    cols = [*enc.columns, "claim_date", "npi1", "name", "Id", "lastUpdatedAt"]
+
+    def on_days(per_day: DataFrame) -> DataFrame:
+        """Encounters with the best-named claim of each of their ``_days``."""
+        e_days = enc.join(per_day, "dos", "inner").withColumn("claim_date", F.explode("_days")).drop("_days")
         best = best_by_name(e_days, dated, ["claim_date"], rules.fold_case)
         best = best.withColumnsRenamed({"claim_date": "_cd", "provider_name": "_pn"})
         on = (F.col("claim_date") == F.col("_cd")) & F.col("provider_name").eqNullSafe(F.col("_pn"))
-        others = e_days.join(best, on, "inner").drop("_cd", "_pn")
-    others = others.withColumn("npi1", F.lit(None).cast("string"))
-
-    cols = [*enc.columns, "claim_date", "npi1", "name", "Id", "lastUpdatedAt"]
-    pairs = perfect.select(*cols).unionByName(others.select(*cols))
-    best = _rank_and_pick(pairs, rules, "name", None, name_tiebreak=True)
+        return e_days.join(best, on, "inner").withColumn("npi1", F.lit(None).cast("string")).select(*cols)
+
+    pairs = perfect.select(*cols)
+    rest = enc
+    if rules.threshold > 0:
+        near = days.select("dos", F.filter(_nearer_neighbours(), lambda x: F.abs(F.datediff(x, "dos")) <= rules.threshold).alias("_days")).where("size(_days) > 0")
+        pairs = pairs.unionByName(on_days(near))
+        days, rest = days.join(near, "dos", "left_anti"), enc.join(near, "dos", "left_anti")
+    if not undated.isEmpty():
+        best = best_by_name(rest, undated, [], rules.fold_case).withColumnRenamed("provider_name", "_pn")
+        others = rest.join(best, F.col("provider_name").eqNullSafe(F.col("_pn")), "inner").drop("_pn")
+        others = others.withColumns({"claim_date": F.lit(None).cast("date"), "npi1": F.lit(None).cast("string")}).select(*cols)
+    else:
+        others = on_days(_nearest_claim_days(days, claim_days))
+    best = _rank_and_pick(pairs.unionByName(others), rules, "name", None, name_tiebreak=True)
     return best.select(
         "encounter_id", "Id", F.col("claim_date").alias("claimDos"), F.col("name").alias("providerName"),
         "match_status", "name_fuzzy_score", "review_required",

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def claims_fuzzy_match_any_member(spark: SparkSession, base_dir: str) -> DataFra
     return m.claims_fuzzy_match_any_member(*_inputs(spark, base_dir), _names(spark, base_dir))
 
 
+def claims_fuzzy_match_any_member_window(spark: SparkSession, base_dir: str, threshold: int = m.FUZZY_WINDOW_RULES.threshold) -> DataFrame:
+    rules = replace(m.FUZZY_WINDOW_RULES, threshold=threshold)
+    return m.claims_fuzzy_match_any_member(*_inputs(spark, base_dir), _names(spark, base_dir), rules)
+
+
 def encounters_without_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.encounters_without_claims(*_inputs(spark, base_dir))
 

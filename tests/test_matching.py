@@ -1,5 +1,7 @@
 """Claim matching checked against a brute-force pairing of every claim with every encounter."""
 
+from dataclasses import replace
+
 import pytest
 from helpers import assert_matches_sql, assert_same_rows, spark_rows
 from pyspark.sql import functions as F
@@ -44,7 +46,7 @@ def brute_force(encounters, claims, rules, names=None, by_member=True):
     ).withColumn("tier", F.when(F.col("status") == "PERFECT_MATCH", 1).when(F.col("status") == "NEAREST_CLAIM_FOUND", 2).otherwise(3))
     order = [F.col("tier"), F.col("d").asc_nulls_first(), F.col("score").desc_nulls_last(), F.col("Id"), F.col("lastUpdatedAt").desc()]
     if names is not None:
-        order.append(F.col("name").asc_nulls_first())
+        order += [F.col("name").asc_nulls_first(), F.col("serviceStartDate")]
     return first_per_key(scored, ["encounter_id"], order)
 
 
@@ -89,6 +91,30 @@ def test_fuzzy_any_member_without_undated_claims_matches_brute_force(spark, base
     assert_same_rows(spark_rows(m.claims_fuzzy_match_any_member(enc, claims, names)), spark_rows(want))
 
 
+@pytest.mark.parametrize("threshold,sparse", [(7, False), (1, True)])
+def test_near_dates_of_any_member_match_brute_force(spark, base, threshold, sparse):
+    enc, claims = read_table(spark, base, "encounters"), read_table(spark, base, "claims")
+    if sparse:  # so few days with claims that many encounters have none near them
+        claims = claims.where(F.col("serviceStartDate").isNull() | (F.dayofmonth("serviceStartDate") % 9 == 0))
+    names = jobs._names(spark, base)
+    rules = replace(m.FUZZY_WINDOW_RULES, threshold=threshold)
+    want = brute_force(enc, claims, rules, names, by_member=False).select(
+        "encounter_id", "Id", "serviceStartDate", "name", "status", "score", F.col("status") != "PERFECT_MATCH"
+    )
+    got = spark_rows(m.claims_fuzzy_match_any_member(enc, claims, names, rules))
+    assert_same_rows(got, spark_rows(want))
+    assert len({r[4] for r in got}) > (2 if sparse else 1)
+
+
+def test_name_scores(spark):
+    e = spark.createDataFrame([(1, "m", "Ann Lee"), (2, "m", None)], "encounter_id long, memberId string, provider_name string")
+    c = spark.createDataFrame([("c1", "m", "ANN LEA"), ("c2", "m", ""), ("c3", "m", None)], "Id string, memberId string, renderingProviderName string")
+    day = F.lit("2025-01-01").cast("date")
+    got = {(r.encounter_id, r.Id): (r.score_exact, r.score_folded) for r in m.name_similarity(e.withColumn("encounter_dos", day), c.withColumn("serviceStartDate", day)).collect()}
+    assert got[1, "c1"] == (pytest.approx(1 - 4 / 7), pytest.approx(1 - 1 / 7)) and got[1, "c2"] == (-6, -6)
+    assert {got[k] for k in got if k not in {(1, "c1"), (1, "c2")}} == {(None, None)}
+
+
 def test_same_day_matches_sql(spark, base):
     assert_matches_sql(jobs.claims_same_day_match(spark, base), jobs.CLAIMS_SAME_DAY_MATCH_SQL, base)
 
