@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.session import new_run_dir
 
 #: Bytes of texts that travel to a Python worker at once; a longer text travels alone.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
