@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import bound_batches
+from carelake.llm.tables import bound_batches, set_aside
 
 #: Item words in one automaton; about 300 bytes of memory each.
 BLOCK_WORDS = 200_000
@@ -214,8 +214,9 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame, text_co
 
     Columns are those of ``docs``. Null, empty and clean texts stay as they are.
     """
+    docs, restore = set_aside(docs, ["leaks"], [text_column])
     columns = docs.columns
     found = find_leaks(spark, docs, items, text_column, window=window)
     hit = F.aggregate("leaks.spans", F.lit(0), lambda n, s: n + s["past"] - s["first"])
     found = found.where(hit <= max_coverage * F.col("leaks.n_words"))
-    return found.withColumn(text_column, _without(text_column, "leaks.spans")).select(*columns)
+    return restore(found.withColumn(text_column, _without(text_column, "leaks.spans")).select(*columns))

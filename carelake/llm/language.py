@@ -38,6 +38,10 @@ class LanguageModel:
         return np.concatenate(out) if out else np.zeros((0, len(self.languages)))
 
 
+#: Values of the hash that documents are chosen by; enough for a few out of any number.
+HASHES = 1 << 53
+
+
 def _counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for lang, texts in frame.groupby("lang")["text"]:
@@ -53,16 +57,16 @@ def train_language_model(docs: DataFrame, id_column: str = "doc_id", text_column
     """Learn from about ``max_docs`` labelled documents, chosen by a hash of their id; whole texts.
 
     Rows without a text or a language are left out. Only counts per language and n-gram bucket
-    reach the driver. Raises ValueError if no row is left.
+    reach the driver. If no row is left, the model knows no language.
     """
     labelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     share = max_docs / max(1, labelled.count())
     if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+        labelled = labelled.where(F.pmod(F.xxhash64("id"), F.lit(HASHES)) < int(share * HASHES))
     rows = labelled.select("text", "lang").mapInPandas(_counts, "lang string, bucket int, n long, docs long")
     rows = rows.groupBy("lang", "bucket").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).collect()
     if not rows:
-        raise ValueError("no document has both a text and a language")
+        return LanguageModel([], np.zeros(0), np.zeros((0, 1 << BITS), np.float32))
     languages = sorted({r.lang for r in rows})
     counts, seen = np.full((len(languages), 1 << BITS), 0.5), np.zeros(len(languages))
     for r in rows:
@@ -75,14 +79,14 @@ def train_language_model(docs: DataFrame, id_column: str = "doc_id", text_column
 def predict_language(spark: SparkSession, docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id_column``, ``lang_pred`` and ``score``, the prediction's probability, for every row.
 
-    A null text, or one without letters, gets ``und`` and 0. Ties go to the first language in
+    A null text, or one without letters, gets ``und`` and 0, and so does every text if the model knows no language. Ties go to the first language in
     alphabetical order. Other columns are ignored.
     """
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(text: pd.Series) -> pd.DataFrame:
-        known = np.array([t is not None and _LETTER.search(t) is not None for t in text], bool)
+        known = np.array([bool(shared.value.languages) and t is not None and _LETTER.search(t) is not None for t in text], bool)
         logs = shared.value.score([t for t, k in zip(text, known, strict=True) if k])
         lang, score = np.full(len(text), "und", object), np.zeros(len(text))
         if len(logs):

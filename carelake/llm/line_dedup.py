@@ -17,7 +17,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import stored
+from carelake.llm.tables import set_aside, stored
 from carelake.session import new_run_dir
 
 RUN = 5
@@ -118,7 +118,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, id_column: str =
 
     A document that loses all its lines with a word goes too. Null and empty texts stay.
     """
+    docs, restore = set_aside(docs, ["__id", "__gone"], [id_column, text_column])
     found = repeated_lines(spark, docs, id_column, text_column, percent).groupBy(F.col(id_column).alias("__id")).agg(F.collect_list("line_no").alias("__gone"))
     kept = F.array_join(F.filter(F.split(text_column, "\n"), lambda _, i: ~F.array_contains("__gone", i)), "\n")
     joined = docs.join(found, F.col(id_column) == F.col("__id"), "left").withColumn(text_column, F.when(F.col("__gone").isNull(), F.col(text_column)).otherwise(kept))
-    return joined.where(F.col("__gone").isNull() | (F.btrim(text_column, F.lit(_WHITE + "\n")) != "")).select(*docs.columns)
+    return restore(joined.where(F.col("__gone").isNull() | (F.btrim(text_column, F.lit(_WHITE + "\n")) != "")).select(*docs.columns))

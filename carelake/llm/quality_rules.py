@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.tables import set_aside
+
 WHITE = " \t\n\x0b\f\r"
 #: Statistics that rules may test, as shares or means so that they hold at any length.
 FEATURES = {
@@ -36,6 +38,7 @@ def text_statistics(docs: DataFrame, text_column: str = "text", window: int = 5)
     those equal to an earlier line; ``n_repeat_words``: words inside a run of ``window`` words that
     occurs twice or more in the text. A column of that name is replaced, the others stay.
     """
+    docs, restore = set_aside(docs, ["__text", "__words", "__runs", "__placed", "__lines"], [text_column])
     text = F.coalesce(F.col(text_column), F.lit(""))
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "stats"]
     trimmed = F.btrim(text, F.lit(WHITE))
@@ -67,7 +70,7 @@ def text_statistics(docs: DataFrame, text_column: str = "text", window: int = 5)
         "n_dup_lines": F.size("__lines") - F.size(F.array_distinct("__lines")),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
     }
-    return step.select(*columns, F.struct(*(c.cast("long").alias(k) for k, c in stats.items())).alias("stats"))
+    return restore(step.select(*columns, F.struct(*(c.cast("long").alias(k) for k, c in stats.items())).alias("stats")))
 
 
 def feature(name: str, stats: str = "stats") -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,16 @@ def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with columns called like one of ``names`` renamed, and a function that gives them their names back.
+
+    An operator can then use ``names`` for columns of its own. Columns in ``keep`` are left alone.
+    """
+    own = {n.lower() for n in names}
+    new = {c: f"set aside {c}" for c in docs.columns if c.lower() in own and c not in keep}
+    return docs.withColumnsRenamed(new), lambda out: out.withColumnsRenamed({v: k for k, v in new.items()})
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``links(a, b)``; the component is its smallest id.
 

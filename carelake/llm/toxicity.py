@@ -110,13 +110,13 @@ def _fit(bags: list[np.ndarray], labels: np.ndarray, rng: np.random.Generator, s
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", max_docs: int = 2_000, seed: int = 5) -> ToxicityModel:
     """Learn from about ``max_docs`` documents of either label, chosen by a hash of their id.
 
-    Whole texts are used. Rows without a text or a label (0 or 1) are left out. Raises ValueError
-    if either label is missing.
+    Whole texts are used. Rows without a text or a label (0 or 1) are left out. If either
+    label is missing, there is nothing to learn, and the model gives every text 0.5.
     """
     rows = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("y")).where("id IS NOT NULL AND y IN (0, 1)")
     counts = {r.y: r.n for r in rows.groupBy("y").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
-        raise ValueError("both labels are needed")
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, 0.0)
     share = F.when(F.col("y") == 1, max_docs / counts[1]).otherwise(max_docs / counts[0])
     # About 2 * max_docs ids at any size of the tables, so they can be broadcast.
     chosen = F.broadcast(rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000))
@@ -124,7 +124,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_column: str = "d
     sample = sorted(texts.join(chosen, "id").collect(), key=lambda r: r.id)
     texts, labels = [r.text for r in sample], np.array([r.y for r in sample])
     if len(set(labels.tolist())) < 2:
-        raise ValueError("both labels are needed in the sample")
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, 0.0)
 
     # First guess: how much more often a subword occurs in documents of either label.
     seen = np.zeros((2, 1 << BITS))
