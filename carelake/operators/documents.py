@@ -166,16 +166,17 @@ def upsert_child_report(
     return kept.unionByName(winners), rejects
 
 
-def patch_documents(docs: DataFrame, patches: DataFrame, now: dt.datetime | Column) -> DataFrame:
+def patch_documents(docs: DataFrame, patches: DataFrame, now: dt.datetime | Column, order: Sequence[Column] = ()) -> DataFrame:
     """Set the patched fields of existing documents by ``doc_id`` and stamp ``updated_at``.
 
     ``patches`` holds ``doc_id`` and the columns to set. A document is
     patched even when its value does not change; patches for unknown ids
-    change nothing.
+    change nothing. Of several patches for one document the first by ``order``
+    counts, then the one with the smallest values.
     """
     fields = [c for c in patches.columns if c != "doc_id"]
+    patches = first_per_key(patches, ["doc_id"], [*order, *(F.col(c).asc_nulls_last() for c in patches.columns)]).select("doc_id", *fields)
     p = patches.select("doc_id", *[F.col(c).alias(f"_new_{c}") for c in fields]).withColumn("_patched", F.lit(True))
-    p = p.dropDuplicates(["doc_id"])
     joined = docs.join(p, "doc_id", "left")
     hit = F.coalesce(F.col("_patched"), F.lit(False))
     cols = []

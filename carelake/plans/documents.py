@@ -16,9 +16,6 @@ from carelake.session import new_run_dir
 from carelake.sources.sinks import publish_snapshot
 from carelake.sources.tables import read_table
 
-# The timestamp the collection jobs stamp, so a rerun writes the same snapshot.
-STAMP_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
-
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "patient_docs")
@@ -41,7 +38,9 @@ def json_records_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs_ops.json_records(_docs(spark, base_dir))
 
 
-def bulk_touch(spark: SparkSession, base_dir: str, now: dt.datetime = STAMP_TIME) -> DataFrame:
+def bulk_touch(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Stamp all documents with ``now``, by default the current time."""
+    now = now or dt.datetime.now(dt.timezone.utc)
     return publish_collection(spark, docs_ops.bulk_touch(_docs(spark, base_dir), now), "bulk_touch")
 
 
@@ -68,7 +67,7 @@ FROM (SELECT doc_id, patient_id FROM patient_docs WHERE patient_id IS NOT NULL
 
 BULK_TOUCH_SQL = """
 SELECT doc_id, first_name, last_name, patient_id, blood_group, icd_code, patient_details, date_of_birth,
-       billed_amount, TIMESTAMP '2026-01-01 00:00:00' AS created_at, TIMESTAMP '2026-01-01 00:00:00' AS updated_at
+       billed_amount, $now AS created_at, $now AS updated_at
 FROM patient_docs
 """
 

@@ -14,7 +14,6 @@ from carelake.sources.tables import read_table
 CASES = [
     (jobs.document_search, jobs.DOCUMENT_SEARCH_SQL, False),
     (jobs.keyset_page, jobs.KEYSET_PAGE_SQL, True),
-    (jobs.bulk_touch, jobs.BULK_TOUCH_SQL, False),
     (jobs.delete_where, jobs.DELETE_WHERE_SQL, False),
     (enc_jobs.project_filter, enc_jobs.PROJECT_FILTER_SQL, False),
     (enc_jobs.filter_sort, enc_jobs.FILTER_SORT_SQL, True),
@@ -32,6 +31,21 @@ def test_matches_sql(spark, request, folder, job, sql, ordered):
     assert_matches_sql(job(spark, base), sql, base, ordered=ordered)
 
 
+def test_bulk_touch(spark, odd):
+    stamp = dt.datetime(2025, 5, 5, tzinfo=dt.timezone.utc)
+    assert_matches_sql(jobs.bulk_touch(spark, odd, stamp), jobs.BULK_TOUCH_SQL.replace("$now", "TIMESTAMP '2025-05-05'"), odd)
+    assert jobs.bulk_touch(spark, odd).where("created_at != updated_at OR created_at < current_timestamp() - INTERVAL 1 HOUR").isEmpty()
+
+
+def test_the_first_of_several_patches_counts(spark, odd):
+    docs = read_table(spark, odd, "patient_docs")
+    key = docs.first().doc_id
+    patches = spark.createDataFrame([(key, "B-", 1), (key, "A+", 2), (key, "O+", 3)], "doc_id string, blood_group string, billed_amount int")
+    now = dt.datetime(2025, 5, 5)
+    assert {r.blood_group for r in d.patch_documents(docs, patches, now).where(F.col("doc_id") == key).collect()} == {"A+"}
+    assert {r.blood_group for r in d.patch_documents(docs, patches, now, [F.col("billed_amount").desc()]).where(F.col("doc_id") == key).collect()} == {"O+"}
+
+
 @pytest.mark.parametrize("per_page", [1, 7, 10])
 def test_keyset_pages_list_every_document_once(spark, odd, per_page):
     docs = read_table(spark, odd, "patient_docs")
