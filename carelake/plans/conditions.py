@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import ageing, conditions
+from carelake.operators import acceptance, ageing, conditions
 from carelake.operators import gaps as g
 from carelake.operators import reports as r
 from carelake.plans.care_gaps import EXCLUDE_KEYS_SQL, GAP_PARTS_SQL, GAP_RECORDS_SQL, MEMBER_YEAR_ENRICH_SQL, REPORT_DECISION_RATES_SQL, _seg, _strip, gap_inputs, gap_records_v2, latest_feedback, member_year_enrich
@@ -14,6 +15,7 @@ from carelake.session import new_run_dir
 from carelake.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+SCORE_FROM = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def hcc_recapture_report(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -49,6 +51,19 @@ def report_decision_rates_v2(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.report_decision_rates(gap_records_v2(spark, base_dir))
 
 
+def gap_acceptance_score(spark: SparkSession, base_dir: str, cutoff: dt.datetime = SCORE_FROM, out: str | None = None) -> DataFrame:
+    """The chance of acceptance of each gap that had no feedback at ``cutoff``, learned from the decisions before it.
+
+    The model is saved as ``<out>/model``; ``acceptance.score_acceptance`` applies it to the features of later gaps.
+    """
+    out = out or new_run_dir(spark, "gap_acceptance_score")
+    past = acceptance.before(read_table(spark, base_dir, "gap_feedback"), cutoff)
+    acceptance.gap_features(read_table(spark, base_dir, "hcc_gaps"), read_table(spark, base_dir, "dx_codes")).write.parquet(f"{out}/features")
+    features = spark.read.parquet(f"{out}/features")
+    acceptance.train_acceptance(acceptance.decisions(features, past)).save(f"{out}/model")
+    return acceptance.score_acceptance(PipelineModel.load(f"{out}/model"), acceptance.unreviewed(features, past))
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL.
 
