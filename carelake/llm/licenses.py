@@ -4,11 +4,13 @@ A passage that repeats a template compresses far better when the compressor alre
 template. Runs of three words that a text shares with a template show where a passage may lie,
 anywhere in a line or over several. Each passage is compressed alone and with each such template
 as a raw dictionary; the template with the largest reduction wins and is confirmed by comparing words.
+The time grows with the text, also for very long texts full of licence phrases.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
@@ -73,6 +75,10 @@ _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 _TELLING = re.compile(r"\d|^(mit|apache|bsd|isc|gnu|lesser|library|affero|mozilla|boost|eclipse|attribution.*|by(-\w+)+|cc0)$")
 #: Templates of fewer words are notices, found whole; of longer ones, a part of ``LEAST`` words is enough.
 NOTICE, LEAST = 30, 8
+#: Reductions that differ by less are told apart by wording.
+CLOSE = 0.15
+#: Words that may differ in a row, within a passage.
+REACH = 24
 
 
 def _words(text: str) -> list[str]:
@@ -86,81 +92,125 @@ class LicenceMatcher:
         texts = [(name, text) for name, several in templates.items() for text in several]
         self.names = [name for name, _ in texts]
         self.words = [_words(text) for _, text in texts]
-        #: Each keeps an index of its template, so a passage costs by its own length.
-        self._matchers = [SequenceMatcher(None, "", words, autojunk=False) for words in self.words]
-        self._seeds = defaultdict(set)
+        #: Each run of three words, with the templates that have it and where, in ascending order.
+        self._seeds: dict[tuple[str, ...], dict[int, list[int]]] = {}
         for t, words in enumerate(self.words):
-            for seed in zip(words, words[1:], words[2:]):
-                self._seeds[seed].add(t)
+            for at, seed in enumerate(zip(words, words[1:], words[2:])):
+                self._seeds.setdefault(seed, {}).setdefault(t, []).append(at)
         self._plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self._with = [
             zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
             for _, text in texts
         ]
 
-    def _alike(self, words: list[str], t: int, max_changed: float) -> Iterator[tuple[int, int, int, list[str]]]:
-        """Passages of ``words`` close to template ``t``: first word, one past the last, score and differing words."""
-        template, todo, matcher = self.words[t], [(0, len(words))], self._matchers[t]
-        least = 3 if len(template) < NOTICE else LEAST
-        while todo:
-            first, past = todo.pop()
-            if past - first < least:
-                continue
-            matcher.set_seq1(words[first:past])
-            blocks = [b for b in matcher.get_matching_blocks() if b.size]
-            # The chain of blocks with the most common words, less those that differ between them.
-            best, score, start = (0, 0, 0), 0, 0
-            for i, b in enumerate(blocks):
-                p = blocks[i - 1]
-                score -= (b.a - p.a - p.size) + (b.b - p.b - p.size) if i else 0
-                if score <= 0:
-                    score, start = 0, i
-                score += b.size
-                best = max(best, (score, -start, i))
-            score, start, end = best[0], -best[1], best[2]
-            if score < 3:
+    def _chains(self, words: list[str], shared: list[dict[int, list[int]]], starts: list[int], t: int) -> Iterator[list[tuple[int, int, int]]]:
+        """Stretches of ``words`` that follow template ``t``, as runs of common words: ``(at, at in the template, size)``.
+
+        ``shared`` holds, for each three words of the text, where templates have them; ``starts`` are those in ``t``.
+
+        A stretch starts at three common words, where the template goes on longest with the text. After a
+        difference it goes on at the next three common words, at most ``REACH`` words ahead in both. It ends
+        with the run after which differences outweigh common words. Every step looks at a bounded number of
+        words, so the time grows with the text.
+        """
+        template = self.words[t]
+
+        def run(a: int, b: int) -> tuple[int, int, int]:
+            size = 3
+            while a + size < len(words) and b + size < len(template) and words[a + size] == template[b + size]:
+                size += 1
+            return a, b, size
+
+        past = 0
+        for i in starts:
+            if i < past:
                 continue
-            chain = blocks[start : end + 1]
-            a, b = first + chain[0].a, first + chain[-1].a + chain[-1].size
-            todo += [(first, a), (b, past)]
+            chain = [max((run(i, b) for b in shared[i][t]), key=lambda r: (r[2], -r[1]))]
+            score = best = chain[0][2]
+            end = 1
+            while score > 0:
+                a, b, size = chain[-1]
+                a, b = a + size, b + size
+                following = None
+                for x in range(a, min(a + REACH, len(shared))):
+                    places = shared[x].get(t, ())
+                    k = bisect_left(places, b)
+                    # The continuation with the fewest differing words.
+                    if k < len(places) and places[k] - b < REACH and (following is None or x - a + places[k] - b < following[0]):
+                        following = (x - a + places[k] - b, x, places[k])
+                    if following and x - a >= following[0]:
+                        break
+                if following is None:
+                    break
+                cost, x, y = following
+                chain.append(run(x, y))
+                score += chain[-1][2] - cost
+                if score > best:
+                    best, end = score, len(chain)
+            yield chain[:end]
+            past = chain[end - 1][0] + chain[end - 1][2]
+
+    def _alike(self, words: list[str], shared: list[dict[int, list[int]]], starts: list[int], t: int, max_changed: float) -> Iterator[tuple[int, int, int, list[str]]]:
+        """Passages of ``words`` close to template ``t``: first word, one past the last, score and differing words."""
+        template = self.words[t]
+        for chain in self._chains(words, shared, starts, t):
+            a, b = chain[0][0], chain[-1][0] + chain[-1][2]
             differing = []
-            for p, q in zip(chain, chain[1:]):
-                differing += [f"-{w}" for w in template[p.b + p.size : q.b]] + [f"+{w}" for w in words[first + p.a + p.size : first + q.a]]
-            common = sum(c.size for c in chain)
+            common = sum(size for _, _, size in chain)
+            for (pa, pb, size), (qa, qb, _) in zip(chain, chain[1:]):
+                # Fewer than three common words in a row may stand between two differences.
+                wanted, given = template[pb + size : qb], words[pa + size : qa]
+                for kind, i, j, x, y in SequenceMatcher(None, wanted, given, autojunk=False).get_opcodes():
+                    if kind == "equal":
+                        common += j - i
+                    else:
+                        differing += [f"-{w}" for w in wanted[i:j]] + [f"+{w}" for w in given[x:y]]
             if len(template) < NOTICE:
-                missing = template[: chain[0].b] + template[chain[-1].b + chain[-1].size :]
+                missing = template[: chain[0][1]] + template[chain[-1][1] + chain[-1][2] :]
                 fits = common >= (1 - max_changed) * len(template) and not any(_TELLING.search(w) for w in missing + [d[1:] for d in differing])
             else:
                 fits = common >= LEAST
             if fits and len(differing) <= max_changed * (b - a):
-                yield a, b, score, differing
+                yield a, b, common - len(differing), differing
 
-    def find(self, text: str, max_changed: float) -> list[tuple[int, str, float, list[str]]]:
-        """The notices in ``text``: where each starts, its licence, the reduction and the differing words."""
-        spans = [m.span() for m in _WORD.finditer(text)]
-        words = [text[a:b].lower().replace("licence", "license") for a, b in spans]
-        near = defaultdict(list)
-        for i, seed in enumerate(zip(words, words[1:], words[2:])):
-            for t in self._seeds.get(seed, ()):
-                gap = 2 if len(self.words[t]) < NOTICE else LEAST
-                if near[t] and i <= near[t][-1][1] + gap:
-                    near[t][-1][1] = i + 3
-                else:
-                    near[t].append([i, i + 3])
-        found = [(score, a + x, a + y, t, d) for t, parts in near.items() for a, b in parts for x, y, score, d in self._alike(words[a:b], t, max_changed)]
-        found = [f for f in found if MARKERS.search(text, spans[f[1]][0], spans[f[2] - 1][1])]
+    def _winners(self, text: str, spans: list[tuple[int, int]], found: list[tuple]) -> list[tuple]:
+        """The notices among passages that overlap: of each stretch, the template that shrinks it most.
+
+        Every template with a passage there is tried as the dictionary for the whole stretch. Related
+        licences compress alike, so the wording decides between those within ``CLOSE`` of the largest reduction.
+        """
         out = []
         while found:
-            _, a, b, *_ = max(found, key=lambda f: (f[0], -f[1], -f[3]))
+            a, b, *_ = max(found, key=lambda f: (f[3], -f[0], -f[2]))
             data = text[spans[a][0] : spans[b - 1][1]].encode()
             alone = len(self._plain.compress(data))
-            rivals = [f for f in found if f[1] < b and a < f[2]]
-            gains = {t: 1 - len(self._with[t].compress(data)) / alone for t in {f[3] for f in rivals}}
-            # Related licences compress alike, so the wording decides between the leaders.
-            close = [f for f in rivals if gains[f[3]] >= max(gains.values()) - 0.15]
-            _, a, b, t, differing = max(close, key=lambda f: (f[0], gains[f[3]], -f[3]))
+            rivals = [f for f in found if f[0] < b and a < f[1]]
+            gains = {t: 1 - len(self._with[t].compress(data)) / alone for t in {f[2] for f in rivals}}
+            leaders = [f for f in rivals if gains[f[2]] >= max(gains.values()) - CLOSE]
+            a, b, t, _, differing = max(leaders, key=lambda f: (f[3], gains[f[2]], -f[2]))
             out.append((a, b, self.names[t], gains[t], differing))
-            found = [f for f in found if f[2] <= a or b <= f[1]]
+            found = [f for f in found if f[1] <= a or b <= f[0]]
+        return out
+
+    def find(self, text: str, max_changed: float) -> list[tuple[int, str, float, list[str]]]:
+        """The notices in ``text``: where each starts, its licence, the reduction and the differing words."""
+        spans = [m.span() for m in _WORD.finditer(text)]
+        words = [text[a:b].lower().replace("licence", "license") for a, b in spans]
+        shared = [self._seeds.get(seed, {}) for seed in zip(words, words[1:], words[2:])]
+        starts = defaultdict(list)
+        for i, templates in enumerate(shared):
+            for t in templates:
+                starts[t].append(i)
+        found = [(a, b, t, score, differing) for t, at in starts.items() for a, b, score, differing in self._alike(words, shared, at, t, max_changed)]
+        found = sorted(f for f in found if MARKERS.search(text, spans[f[0]][0], spans[f[1] - 1][1]))
+        out, group, past = [], [], 0
+        for f in found:
+            if f[0] >= past:
+                out += self._winners(text, spans, group)
+                group = []
+            group.append(f)
+            past = max(past, f[1])
+        out += self._winners(text, spans, group)
         # Rights are also reserved in the heading of a licence, which then tells more.
         out = [n for n in out if n[2] != "Proprietary" or not any(m[2] != n[2] and m[0] - n[1] < LEAST and n[0] - m[1] < LEAST for m in out)]
         return [(spans[a][0], name, gain, differing) for a, _, name, gain, differing in sorted(out)]

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from carelake.llm import decontamination, language, licenses, quality_rules, toxicity
@@ -117,6 +118,48 @@ def test_whole_licences_and_their_notices_on_one_line():
     assert [n[1] for n in matcher.find(heading + templates["BSD-3-Clause"][-1], 0.25)] == ["BSD-3-Clause"]
 
 
+def test_changed_notices_against_all_templates(rng):
+    templates = licenses.licence_templates()
+    matcher = licenses.LicenceMatcher(templates)
+    every = [(name, text) for name, texts in templates.items() for text in texts]
+
+    def reduction(data, text):
+        known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        size = lambda **options: len(zstandard.ZstdCompressor(level=3, write_content_size=False, **options).compress(data))
+        return 1 - size(dict_data=known) / size()
+
+    for name, text in every:
+        words = text.split()
+        if len(words) < licenses.NOTICE:
+            continue
+        # Made-up words stand in for one word in twenty, but not for those at the ends.
+        changed = sorted(rng.sample(range(4, len(words) - 4), len(words) // 20))
+        for i in changed:
+            words[i] = f"zz{i}"
+        passage = " ".join(words)
+        found = matcher.find(f"Some words come first. {passage} And others follow.", 0.25)
+        assert {n[1] for n in found} == {name}
+        added = [d for n in found for d in n[3] if d.startswith("+")]
+        # In a long wording that repeats itself, the passage may be laid beside it a few words off.
+        assert set(added) >= {f"+zz{i}" for i in changed} and len(added) <= len(changed) + len(words) // 100
+        if len(found) == 1:
+            assert found[0][2] >= max(reduction(passage.encode(), t) for _, t in every) - licenses.CLOSE
+
+
+def test_long_texts_of_licence_phrases_are_searched_whole(rng):
+    templates = licenses.licence_templates()
+    matcher = licenses.LicenceMatcher(templates)
+    phrases = [text.split() for texts in templates.values() for text in texts]
+    words = []
+    while len(words) < 50_000:
+        source = rng.choice(phrases)
+        at = rng.randrange(len(source))
+        words += source[at : at + rng.randint(3, 7)]
+    text = " ".join(words) + "\n" + templates["MIT"][-1]
+    last = matcher.find(text, 0.25)[-1]
+    assert last[1] == "MIT" and last[0] >= text.index("\n") - 200
+
+
 def test_recoding_a_column_gives_ids_and_the_same_text(spark):
     with open(VOCABULARY, encoding="utf-8") as f:
         vocabulary = f.read()
