@@ -21,7 +21,7 @@ _GAP = ["patient_key", "hcc_key"]
 FEATURES = ["gap_type", "condition", "model_version", "codes", *(f"from_{b.lower()}" for b in BUCKETS_V2)]
 FOLDS = 3
 #: Strengths of regularisation to choose from. The strongest gives every gap nearly the same score.
-PENALTIES = (0.003, 0.03, 0.3, 3.0)
+PENALTIES = (0.003, 0.03, 0.3)
 
 
 def gap_features(gaps: DataFrame, dx: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def train_acceptance(past: DataFrame) -> PipelineModel:
     spark = past.sparkSession
     fold = F.pmod(F.xxhash64("path"), F.lit(FOLDS)).cast("int").alias("fold")
     counts = past.groupBy(*FEATURES, F.col("accepted").cast("double").alias("accepted"), fold).agg(F.count("*").cast("double").alias("weight"))
-    unknown = spark.range(2 * FOLDS).select(*[F.lit(" ").alias(c) for c in FEATURES], (F.col("id") % 2).cast("double").alias("accepted"), F.expr("int(id div 2)").alias("fold"), F.lit(1.0).alias("weight"))
+    unknown = spark.range(0, 2 * FOLDS, numPartitions=1).select(*[F.lit(" ").alias(c) for c in FEATURES], (F.col("id") % 2).cast("double").alias("accepted"), F.expr("int(id div 2)").alias("fold"), F.lit(1.0).alias("weight"))
     rows = counts.unionByName(unknown).persist()
     try:
         encode = RFormula(formula=f"accepted ~ {' + '.join(FEATURES)}", handleInvalid="keep").fit(rows)
