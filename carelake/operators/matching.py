@@ -252,17 +252,62 @@ def _with_names(claims: DataFrame, names: DataFrame) -> DataFrame:
     return claims.join(names, "memberId", "left")
 
 
+#: Members with more names than this have them looked up by letter sequences; the others' are all compared.
+MANY_NAMES = 50
+
+
+def _by_number_of_names(names: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``names`` of members with up to ``MANY_NAMES``, and of those with more; None if there are none."""
+    many = names.groupBy("memberId").agg(F.count("*").alias("_n")).where(F.col("_n") > MANY_NAMES).select("memberId")
+    if many.isEmpty():
+        return names, None
+    return names.join(many, "memberId", "left_anti"), names.join(many, "memberId", "left_semi")
+
+
+def _best_of_many(queries: DataFrame, many: DataFrame, fold_case: bool) -> DataFrame:
+    """For each distinct ``(memberId, provider_name)``: the member's name with the highest score, then the smallest, NULL first."""
+    pool = many.withColumns({"Id": F.lit(None).cast("string"), "lastUpdatedAt": F.lit(None).cast("timestamp")})
+    return best_by_name(queries, pool, ["memberId"], fold_case).select("memberId", "provider_name", "name")
+
+
+def _with_best_names(pairs: DataFrame, best: DataFrame, how: str) -> DataFrame:
+    best = best.withColumnsRenamed({"memberId": "_m", "provider_name": "_pn"})
+    on = (F.col("memberId") == F.col("_m")) & F.col("provider_name").eqNullSafe(F.col("_pn"))
+    return pairs.join(best, on, how).drop("_m", "_pn")
+
+
+def _perfect_pairs(encounters: DataFrame, claims: DataFrame, block: Sequence[str] = ()) -> DataFrame:
+    """Encounters with the claims of their own day and first NPI (and the same ``block`` columns)."""
+    same = claims.withColumns({"dos": F.col("claim_date"), "encounter_npi": F.col("npi1")})
+    return encounters.join(same, [*block, "dos", "encounter_npi"], "inner")
+
+
 FUZZY_COLUMNS = ["encounter_id", "Id", "claimDos", "providerName", "match_status", "name_fuzzy_score", "review_required"]
 
 
 def claims_fuzzy_match(
     encounters: DataFrame, claims: DataFrame, names: DataFrame, rules: MatchRules = FUZZY_RULES
 ) -> DataFrame:
-    """Best claim of the same member, scored against the member's provider names (case-folded)."""
+    """Best claim of the same member, scored against the member's provider names (case-folded).
+
+    All claims of a member share its names, so the best name depends on the member and the encounter's
+    provider name only. It is found once for these, not for each claim. Apart from a claim with
+    the encounter's own NPI, only the first claim of a day can win.
+    """
     enc = _dated_encounters(encounters, require_member=True)
     c = _claim_rows(claims).where(F.col("memberId").isNotNull())
-    collapsed = _collapse(c, ["memberId", "claim_date", "npi1"])
-    pairs = _with_names(candidate_pairs(enc, collapsed, ["memberId"], ["memberId"]), names)
+    per_day = _collapse(c, ["memberId", "claim_date"]).withColumn("npi1", F.lit(None).cast("string"))
+    perfect = _perfect_pairs(enc, _collapse(c, ["memberId", "claim_date", "npi1"]), ["memberId"])
+    pairs = candidate_pairs(enc, per_day, ["memberId"], ["memberId"])
+    pairs = pairs.unionByName(perfect.select(*pairs.columns))
+
+    few, many = _by_number_of_names(names)
+    score = name_score(F.col("name"), F.col("provider_name"), rules.fold_case)
+    compared = enc.select("memberId", "provider_name").distinct().join(few, "memberId")
+    best_names = first_per_key(compared, ["memberId", "provider_name"], [score.desc_nulls_last(), F.col("name").asc_nulls_first()])
+    if many is not None:
+        best_names = best_names.unionByName(_best_of_many(enc, many, rules.fold_case))
+    pairs = _with_best_names(pairs, best_names, "left")
     best = _rank_and_pick(pairs, rules, "name", None, name_tiebreak=True)
     return best.select(
         "encounter_id", "Id", F.col("claim_date").alias("claimDos"), F.col("name").alias("providerName"),

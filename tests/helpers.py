@@ -69,3 +69,24 @@ def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False)
 def assert_matches_sql(df, sql: str, base_dir: str, ordered: bool = False) -> None:
     con = duck(base_dir)
     assert_same_rows(spark_rows(df), duck_rows(con, sql), ordered)
+
+
+def plan_counts(df, metric: str) -> list[int]:
+    """Run ``df`` and return ``metric`` of every step of its plan that has it."""
+    df.collect()
+    todo, counts, seen = [df._jdf.queryExecution().executedPlan()], [], set()
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if node.id() in seen:
+            continue
+        seen.add(node.id())
+        if node.metrics().contains(metric):
+            counts.append(node.metrics().apply(metric).value())
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        children = node.children()
+        todo += [children.apply(i) for i in range(children.size())]
+    return counts

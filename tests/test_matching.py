@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 import pytest
-from helpers import assert_matches_sql, assert_same_rows, spark_rows
+from helpers import assert_matches_sql, assert_same_rows, plan_counts, spark_rows
 from pyspark.sql import functions as F
 
 from carelake.operators import matching as m
@@ -164,3 +164,29 @@ def test_best_by_name_equals_scoring_every_pair(spark, keys, fold_case):
     got = m.best_by_name(queries, pool, keys, fold_case)
     want = _brute_best_name(queries, pool, keys, fold_case)
     assert_same_rows(spark_rows(got.select(*keys, "provider_name", "name", "Id")), spark_rows(want.select(*keys, "provider_name", "name", "Id")))
+
+
+@pytest.fixture
+def busy_member(spark):
+    """Made-up rows: one member with 100 claims on each of 5 days, 60 provider names and 50 encounters."""
+    day = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 5).cast("int"))
+    claims = spark.range(500).select(
+        F.concat(F.lit("c"), "id").alias("Id"), F.lit("m").alias("memberId"), day.alias("serviceStartDate"), F.array(F.col("id").cast("string")).alias("renderingProviderNpi"),
+        F.lit(None).cast("string").alias("renderingProviderName"), F.lit("GA").alias("memberState"), F.lit("2024-02-01").cast("timestamp").alias("lastUpdatedAt"),
+    )
+    person = F.concat(F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 8), F.lit(" "), F.col("id"))
+    encounters = spark.range(50).select(
+        F.col("id").alias("encounter_id"), F.lit("m").alias("memberId"), day.alias("encounter_dos"), (F.col("id") * 2).cast("string").alias("encounter_npi"),
+        F.upper(person).alias("provider_name"), F.lit("GA").alias("encounter_state"),
+    )
+    return encounters, claims, spark.range(60).select(F.lit("m").alias("memberId"), person.alias("name"))
+
+
+@pytest.mark.parametrize("by_member", [True])
+def test_claims_of_a_busy_member_are_not_paired_with_all_its_names(busy_member, by_member):
+    match = m.claims_fuzzy_match if by_member else m.claims_fuzzy_match_any_member
+    want = brute_force(*busy_member[:2], m.FUZZY_RULES, busy_member[2], by_member=by_member).select(
+        "encounter_id", "Id", "serviceStartDate", "name", "status", "score", F.col("status") != "PERFECT_MATCH"
+    )
+    assert_same_rows(spark_rows(match(*busy_member)), spark_rows(want))
+    assert max(plan_counts(match(*busy_member), "numOutputRows")) < 20_000
