@@ -450,15 +450,19 @@ def claims_fuzzy_match_any_member(
     share, so no encounter or provider name is paired with every claim.
     """
     enc = _dated_encounters(encounters, require_member=False).drop("memberId")
-    per_member = _collapse(_claim_rows(claims), ["memberId", "claim_date", "npi1"])
-    named = _with_names(per_member, names)
-
-    same_npi = _collapse(named.where(F.col("claim_date").isNotNull() & F.col("npi1").isNotNull()), ["claim_date", "npi1", "name"])
-    perfect = enc.join(
-        same_npi.withColumnsRenamed({"claim_date": "dos", "npi1": "encounter_npi"}), ["dos", "encounter_npi"], "inner"
-    ).withColumns({"claim_date": F.col("dos"), "npi1": F.col("encounter_npi")})
+    rows = _claim_rows(claims)
+    # Names are joined to claims last, when each member has one a day, or only those that an encounter meets.
+    by_name = _collapse(_with_names(_collapse(rows, ["memberId", "claim_date"]), names), ["claim_date", "name"])
+    met = enc.select(F.col("dos").alias("claim_date"), F.col("encounter_npi").alias("npi1")).distinct()
+    same_npi = _collapse(rows.join(met, ["claim_date", "npi1"], "left_semi"), ["memberId", "claim_date", "npi1"])
+    few, many = _by_number_of_names(names)
+    with_many = None if many is None else many.select("memberId").distinct()
+    with_few = same_npi if many is None else same_npi.join(with_many, "memberId", "left_anti")
+    perfect = _perfect_pairs(enc, _collapse(_with_names(with_few, few), ["claim_date", "npi1", "name"]))
+    if many is not None:
+        pairs = _perfect_pairs(enc, same_npi.join(with_many, "memberId", "left_semi"))
+        perfect = perfect.unionByName(_with_best_names(pairs, _best_of_many(pairs, many, rules.fold_case), "inner").select(*perfect.columns))
 
-    by_name = _collapse(named, ["claim_date", "name"])
     undated = by_name.where(F.col("claim_date").isNull()).drop("claim_date")
     dated = by_name.where(F.col("claim_date").isNotNull())
     claim_days = dated.select("claim_date").distinct()

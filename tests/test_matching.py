@@ -182,7 +182,7 @@ def busy_member(spark):
     return encounters, claims, spark.range(60).select(F.lit("m").alias("memberId"), person.alias("name"))
 
 
-@pytest.mark.parametrize("by_member", [True])
+@pytest.mark.parametrize("by_member", [True, False])
 def test_claims_of_a_busy_member_are_not_paired_with_all_its_names(busy_member, by_member):
     match = m.claims_fuzzy_match if by_member else m.claims_fuzzy_match_any_member
     want = brute_force(*busy_member[:2], m.FUZZY_RULES, busy_member[2], by_member=by_member).select(
