@@ -104,6 +104,16 @@ def test_latest_hires(spark, landing, tmp_path):
     assert sorted(got, key=repr) == [(1, "Heart", "2024-03-01", 7), (2, None, "None", None)]
 
 
+def test_a_stream_does_not_read_its_own_list_of_files(spark, landing, tmp_path):
+    seen = []
+
+    def load(lines, batch_id):
+        seen.append(jobs.read_other_queries(spark, str(tmp_path / "out/files"), "file_name STRING"))
+
+    jobs.run_to_end(jobs.load_text_files(spark, landing, str(tmp_path / "out"), str(tmp_path / "c"), load))
+    assert seen == [None] * len(FILES)
+
+
 def test_a_student_file_with_only_a_header_empties_the_table(spark, landing, tmp_path):
     def run():
         jobs.run_to_end(jobs.stream_csv_students(spark, landing, "students_of_test", str(tmp_path / "out"), str(tmp_path / "c")))
