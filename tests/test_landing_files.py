@@ -104,6 +104,11 @@ def test_latest_hires(spark, landing, tmp_path):
     assert sorted(got, key=repr) == [(1, "Heart", "2024-03-01", 7), (2, None, "None", None)]
 
 
+def test_employee_files_share_a_batch(spark, landing, tmp_path):
+    jobs.run_to_end(jobs.ingest_employee_files(spark, landing, str(tmp_path / "out"), str(tmp_path / "c")))
+    assert jobs.read_batches(spark, str(tmp_path / "out/lines"), "line STRING").select("batch").distinct().count() == 1
+
+
 def test_a_stream_does_not_read_its_own_list_of_files(spark, landing, tmp_path):
     seen = []
 
