@@ -109,6 +109,12 @@ def test_employee_files_share_a_batch(spark, landing, tmp_path):
     assert jobs.read_batches(spark, str(tmp_path / "out/lines"), "line STRING").select("batch").distinct().count() == 1
 
 
+def test_departments_are_kept_between_files(spark, landing, tmp_path):
+    departments = spark.createDataFrame([(8, "Lung", "Oslo", 12)], "dept_id long, dept_name string, location string, budget long")
+    jobs.run_to_end(jobs.stream_latest_hire(spark, landing, departments, str(tmp_path / "out"), str(tmp_path / "c")))
+    assert departments.storageLevel.useMemory
+
+
 def test_a_stream_does_not_read_its_own_list_of_files(spark, landing, tmp_path):
     seen = []
 
