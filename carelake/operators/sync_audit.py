@@ -32,21 +32,23 @@ def gap_sync_audit(tables: dict[str, DataFrame]) -> DataFrame:
     dx code, feedback or status entry without its gap. ``SHARED_KEY`` is a gap whose key also occurs
     under another patient, which matters because reports join on the gap key alone.
     """
-    paths = {n: tables[n].groupBy("path").agg(F.count("*").alias("copies")) for n in PATH_FORMS}
     well_formed = {n: F.coalesce(F.col("path").rlike(f"\\A(?:{form})\\z"), F.lit(False)) for n, form in PATH_FORMS.items()}
-    good = {n: df.where(well_formed[n]) for n, df in paths.items()}
+    good = {n: tables[n].where(well_formed[n]).select("path") for n in PATH_FORMS}
+    copies = F.count("*").alias("copies")
 
-    found = [df.where(~well_formed[n]).withColumns({"table_name": F.lit(n), "problem": F.lit("BAD_PATH")}) for n, df in paths.items()]
+    found = [tables[n].where(~well_formed[n]).groupBy("path").agg(copies).withColumns({"table_name": F.lit(n), "problem": F.lit("BAD_PATH")}) for n in PATH_FORMS]
     for n, df in good.items():
         if n != "gap_patients":
             parent, depth = ("gap_patients", 2) if n == "hcc_gaps" else ("hcc_gaps", 4)
             parents = good[parent].select(F.col("path").alias("_parent"))
-            lost = df.withColumn("_parent", _first_segments(depth)).join(parents, "_parent", "left_anti")
+            # Rows are counted after the join: only those without a parent are left to be grouped.
+            lost = df.withColumn("_parent", _first_segments(depth)).join(parents, "_parent", "left_anti").groupBy("path").agg(copies)
             found.append(lost.withColumns({"table_name": F.lit(n), "problem": F.lit("NO_PARENT")}))
 
     keyed = good["hcc_gaps"].withColumns({"_patient": path_segment("path", 1), "_key": path_segment("path", 3)})
     shared = keyed.groupBy("_key").agg(F.min("_patient").alias("_least"), F.max("_patient").alias("_most")).where("_least <> _most")
-    found.append(keyed.join(shared, "_key", "left_semi").withColumns({"table_name": F.lit("hcc_gaps"), "problem": F.lit("SHARED_KEY")}))
+    shared = keyed.join(shared, "_key", "left_semi").groupBy("path").agg(copies)
+    found.append(shared.withColumns({"table_name": F.lit("hcc_gaps"), "problem": F.lit("SHARED_KEY")}))
     return reduce(DataFrame.union, [df.select("table_name", "path", "problem", "copies") for df in found])
 
 

@@ -1,8 +1,10 @@
 """Jobs on members against SQL statements of the same, and small made-up records."""
 
 import pytest
-from helpers import assert_matches_sql
+from helpers import assert_matches_sql, plan_counts
+from pyspark.sql import functions as F
 
+from carelake.operators import sync_audit
 from carelake.operators.graph import connected_components
 from carelake.operators.identity import patient_master_index
 from carelake.plans import members as jobs
@@ -48,3 +50,15 @@ def test_persons(spark):
     got = patient_master_index(spark, spark.createDataFrame(rows + rows, "patient_key string, memberId string, firstName string, lastName string, dob string")).collect()
     alone = {("e", "e", 1, 0), ("f", "f", 1, 0), ("g", "g", 1, 1), ("h", "h", 1, 0)}
     assert len(got) == 8 and {tuple(r) for r in got} == {(k, "a", 4, 2) for k in "abcd"} | alone
+
+
+def test_the_audit_moves_each_path_once(spark):
+    """Made-up rows: 300 dx codes of one gap that exists."""
+    path = {"gap_patients": "patients/p", "hcc_gaps": "patients/p/gaps/g"}
+    tables = {n: spark.range(1 if n in path else 0).select(F.lit(path.get(n)).alias("path")) for n in sync_audit.PATH_FORMS}
+    tables["dx_codes"] = spark.range(300).select(F.concat(F.lit("patients/p/gaps/g/dx/"), "id").alias("path"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sum(plan_counts(sync_audit.gap_sync_audit(tables), "shuffleRecordsWritten")) < 400
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
