@@ -265,8 +265,12 @@ def _by_number_of_names(names: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
 
 def _best_of_many(queries: DataFrame, many: DataFrame, fold_case: bool) -> DataFrame:
-    """For each distinct ``(memberId, provider_name)``: the member's name with the highest score, then the smallest, NULL first."""
+    """For each distinct ``(memberId, provider_name)``: the member's name with the highest score, then the smallest, NULL first.
+
+    Queries of members without a name in ``many`` are left out before their letters are looked at.
+    """
     pool = many.withColumns({"Id": F.lit(None).cast("string"), "lastUpdatedAt": F.lit(None).cast("timestamp")})
+    queries = queries.join(many.select("memberId").distinct(), "memberId", "left_semi")
     return best_by_name(queries, pool, ["memberId"], fold_case).select("memberId", "provider_name", "name")
 
 

@@ -190,3 +190,19 @@ def test_claims_of_a_busy_member_are_not_paired_with_all_its_names(busy_member,
     )
     assert_same_rows(spark_rows(match(*busy_member)), spark_rows(want))
     assert max(plan_counts(match(*busy_member), "numOutputRows")) < 20_000
+
+
+def test_only_members_with_many_names_are_looked_up_by_letters(busy_member, monkeypatch):
+    enc, claims, names = busy_member
+    other = enc.limit(1).withColumns({"encounter_id": F.lit(-1).cast("long"), "memberId": F.lit("other")})
+    looked_up = []
+
+    def spy(queries, *rest):
+        looked_up.extend(r.memberId for r in queries.select("memberId").distinct().collect())
+        return best_by_name(queries, *rest)
+
+    best_by_name = m.best_by_name
+    monkeypatch.setattr(m, "best_by_name", spy)
+    m.claims_fuzzy_match(enc.unionByName(other), claims, names)
+    many = names.groupBy("memberId").count().where(F.col("count") > m.MANY_NAMES)
+    assert looked_up == [r.memberId for r in many.collect()] != []
