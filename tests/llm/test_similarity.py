@@ -1,5 +1,6 @@
 """Near duplicates of documents and lines: results against comparing every pair."""
 
+from carelake.llm import minhash
 from carelake.llm.line_dedup import remove_repeated_lines, repeated_lines
 from carelake.llm.minhash import near_duplicates
 
@@ -16,12 +17,7 @@ def edited(rng, words, times):
     return " ".join(words)
 
 
-def test_near_duplicates_against_all_pairs(spark, rng):
-    texts = []
-    for copies in (1, 3, 60, 60, 2):
-        base = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([30, 80, 150]))]
-        texts += [edited(rng, base, rng.randint(0, len(base) // 14)) for _ in range(copies)]
-    texts += [None, "", "a b", "a  b", "x", texts[0]]
+def check_groups(spark, texts):
     sets = [shingles(t, 3) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
@@ -34,6 +30,27 @@ def test_near_duplicates_against_all_pairs(spark, rng):
     assert got == {i: (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_near_duplicates_against_all_pairs(spark, rng):
+    texts = []
+    for copies in (1, 3, 60, 60, 2):
+        base = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([30, 80, 150]))]
+        texts += [edited(rng, base, rng.randint(0, len(base) // 14)) for _ in range(copies)]
+    texts += [None, "", "a b", "a  b", "x", texts[0]]
+    check_groups(spark, texts)
+
+
+def test_loosely_related_texts_are_not_all_compared(spark, rng):
+    base = [f"w{rng.randrange(3000)}" for _ in range(120)]
+    texts = [edited(rng, base, rng.randint(12, 30)) for _ in range(200)]
+    texts += [edited(rng, t.split(), 2) for t in texts[:20]] + [" ".join(base[:n]) for n in (95, 97, 98)]
+    check_groups(spark, texts)
+    rows = [(i, 200, t, " ".join(base)) for i, t in enumerate(texts[:200])]
+    df = spark.createDataFrame(rows, "id long, centre long, text string, other string")
+    compared = df.select("id", "centre", minhash._comparer(3, 85)("text", "other").alias("r")).select("id", "centre", "r.*").localCheckpoint()
+    assert compared.where("linked").count() == 0
+    assert minhash._possible_links(compared, 85).count() < 200
+
+
 def test_repeated_lines_against_all_pairs(spark, rng):
     base = [[f"w{rng.randrange(500)}" for _ in range(n)] for n in (3, 5, 6, 12, 40, 90, 90)]
     docs = [(i, "\n".join(edited(rng, rng.choice(base), rng.choice([0, 0, 1, 2])) for _ in range(rng.randint(0, 5)))) for i in range(100)]
