@@ -353,17 +353,21 @@ def _named_alike(q_named: DataFrame, named: DataFrame, keys: list[str], fold_cas
     per_query = [*keys, "provider_name"]
     index = _grams(named.select(*keys, "name").distinct(), "name", fold_case).distinct()
     common = index.groupBy(*keys, "_gram").agg(F.count("*").alias("_names"))
+    # One row per query, with its sequences from the rarest on; those that no pool name has come first, with 0.
     grams = _grams(q_named, "provider_name", fold_case).join(common, [*keys, "_gram"], "left")
-    by_rarity = Window.partitionBy(*per_query).orderBy(F.coalesce("_names", F.lit(0)), "_gram")
-    grams = grams.withColumns({"_rank": F.row_number().over(by_rarity), "_unknown": F.count_if(F.col("_names").isNull()).over(Window.partitionBy(*per_query))})
+    by_rarity = F.sort_array(F.collect_list(F.struct(F.coalesce("_names", F.lit(0)).alias("names"), "_gram")))
+    grams = grams.groupBy(*per_query).agg(by_rarity.alias("_grams"))
+    known = F.filter("_grams", lambda g: g["names"] > 0)
     score = F.max(name_score(F.col("name"), F.col("provider_name"), fold_case))
-    rarest = grams.where(F.col("_names").isNotNull() & (F.col("_rank") <= F.col("_unknown") + 2))
+    rarest = grams.select(*per_query, F.explode(F.slice(known, 1, 2)["_gram"]).alias("_gram"))
     floor = rarest.join(index, [*keys, "_gram"]).groupBy(*per_query).agg(score.alias("_floor"))
     limits = q_named.join(floor, per_query, "left")
     # A pool name has at most _lb / _floor letters, and at most (1 - _floor) of them are edits.
     limits = limits.withColumn("_edits", F.when(F.col("_floor") > 0, F.floor((1 - F.col("_floor")) / F.col("_floor") * F.col("_lb") + 1e-6)))
     limits = limits.withColumn("_indexed", false_if_null(GRAM * F.col("_edits") + 1 <= F.col("_lb") - (GRAM - 1)))
-    needed = limits.where("_indexed").select(*per_query, "_edits").join(grams, per_query).where(F.col("_rank") <= GRAM * F.col("_edits") + 1)
+    needed = limits.where("_indexed").select(*per_query, "_edits").join(grams, per_query)
+    first = F.slice("_grams", 1, (GRAM * F.col("_edits") + 1).cast("int"))
+    needed = needed.select(*per_query, F.explode(F.filter(first, lambda g: g["names"] > 0)["_gram"]).alias("_gram"))
     pairs = needed.select(*per_query, "_gram").join(index, [*keys, "_gram"]).select(*per_query, "name").distinct()
     return pairs, limits
 
